@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import new_token
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -33,7 +33,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def latest_complete(spark: SparkSession, table_dir: str) -> str | None:
     """Newest ``v=`` attempt below ``table_dir`` that finished writing."""
-    fs, jpath = _fs(spark, table_dir)
+    fs, jpath = file_system(spark, table_dir)
     if not fs.exists(jpath):
         return None
     names = sorted(
@@ -48,7 +48,7 @@ def latest_complete(spark: SparkSession, table_dir: str) -> str | None:
 
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Bytes of all files below ``path`` (file system metadata only)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return 0
     return int(fs.getContentSummary(jpath).getLength())
@@ -56,7 +56,7 @@ def size_bytes(spark: SparkSession, path: str) -> int:
 
 def data_size_bytes(spark: SparkSession, path: str) -> int:
     """Bytes of the data files below ``path``, leaving out markers and checksums."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return 0
     total = 0

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 _LOCAL_MASK = (1 << 33) - 1
 
 
@@ -31,6 +33,7 @@ def global_rank(
     come from the same stored partitions.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n_parts, *order)

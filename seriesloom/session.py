@@ -11,6 +11,7 @@ machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -76,12 +77,25 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds one random sub-folder per SparkContext.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a folder of that machine is
+        # shared by all its tasks. Clusters must name their folder.
+        folder = tempfile.mkdtemp(prefix="seriesloom-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach."
     )
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder: below the shared root."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the engine's part of the shared root."""
     return "/".join([shared_root(spark), "seriesloom", *[p.strip("/") for p in parts if p]])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import INTEGER_PATTERN
 from ..operators import children as ch
-from ..sources.gram_lines import data_fields, with_tokens
+from ..sources.gram_lines import data_fields, spread, with_tokens
 from ..sources.store import write_and_read
 from .common import corpus, fit_table, input_root, lines
 from .level_jobs import level_tables
@@ -20,7 +20,7 @@ TRIPLE_PATTERN = r"^[+-]?[0-9]+,[+-]?[0-9]+,[+-]?[0-9]+$"
 def line_problems(raw: DataFrame) -> DataFrame:
     """One row per line and defect: blank, no_data, bad_triple, duplicate_year,
     order_mismatch, superseded."""
-    tok = with_tokens(raw)
+    tok = with_tokens(spread(raw))
     fields = data_fields(F.col("body"))
     years = F.transform(
         F.filter(fields, lambda f: F.split(f, ",")[0].rlike(INTEGER_PATTERN)),

@@ -56,6 +56,18 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a scan of few partitions (a single small file) over all cores.
+
+    Parsing is CPU-bound; a large input already arrives in many splits and is
+    left as it is, so this never adds a shuffle at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def with_tokens(lines: DataFrame) -> DataFrame:
     """Add ``body`` (line without trailing CR), ``tokens``, ``ngram``, ``n_tokens``."""
     body = strip_trailing_cr(F.col("line"))
@@ -77,20 +89,23 @@ def parse_triples(body: Column) -> Column:
 
     A field whose year is not an integer is dropped; a missing or non-integer
     frequency or book count is NULL. When a year repeats inside the line its
-    last triple wins: the array is sorted by (year, -position) and only the
-    first element of each year is kept, which is O(k log k) per line.
+    last triple wins: the array is sorted by (year, -position) with the native
+    array sort and only the first element of each year is kept
+    (``dedup_years``), O(k log k) per line. Each field is split once.
     """
-    fields = data_fields(body)
+    parts = F.transform(
+        data_fields(body), lambda f, i: F.struct(F.split(f, ",").alias("p"), (-i).alias("neg_pos"))
+    )
     raw = F.transform(
-        fields,
-        lambda f, i: F.struct(
-            as_integer(F.split(f, ",")[0], "int").alias("year"),
-            (-i).alias("neg_pos"),
-            as_integer(F.get(F.split(f, ","), 1)).alias("frequency"),
-            as_integer(F.get(F.split(f, ","), 2)).alias("book_frequency"),
+        parts,
+        lambda x: F.struct(
+            as_integer(x["p"][0], "int").alias("year"),
+            x["neg_pos"].alias("neg_pos"),
+            as_integer(F.get(x["p"], 1)).alias("frequency"),
+            as_integer(F.get(x["p"], 2)).alias("book_frequency"),
         ),
     )
-    return F.array_sort(F.filter(raw, lambda t: t["year"].isNotNull()))
+    return F.sort_array(F.filter(raw, lambda t: t["year"].isNotNull()))
 
 
 def dedup_years(sorted_triples: Column) -> Column:
@@ -130,7 +145,7 @@ def corpus_rows(lines: DataFrame) -> DataFrame:
     (array of year, frequency, book_frequency; years ascending and unique).
     Triples are parsed only for winning lines.
     """
-    chosen = latest_per_ngram(with_tokens(lines.select("line_id", "landed_at", "line")))
+    chosen = latest_per_ngram(with_tokens(spread(lines.select("line_id", "landed_at", "line"))))
     sorted_triples = chosen.withColumn("_sorted", parse_triples(F.col("body")))
     return sorted_triples.select(
         "ngram",

@@ -399,3 +399,29 @@ CONTAINS_TABLE_SQL = (
 SELECT ngram, unnest(range(len(tokens)))::INTEGER AS position, unnest(tokens) AS token FROM chosen
 """
 )
+
+# 1- to 3-grams of the documents, counted per year (year = 1800 + doc_id mod 201);
+# n-grams with a total of at least 20 over all years.
+DOCUMENTS_NGRAM_CORPUS_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, CAST(1800 + ((doc_id % 201) + 201) % 201 AS INTEGER) AS year,
+           list_filter(regexp_split_to_array(lower(text), '[ \t\n\r]+'), lambda t: t <> '') AS tok
+    FROM documents WHERE text IS NOT NULL
+),
+orders AS (
+    SELECT doc_id, year, tok, unnest(range(1, 4)) AS n FROM docs
+),
+starts AS (
+    SELECT doc_id, year, tok, n, unnest(range(0, greatest(len(tok) - n + 1, 0))) AS i FROM orders
+),
+occ AS (
+    SELECT doc_id, year, array_to_string(tok[i + 1 : i + n], ' ') AS ngram FROM starts
+),
+per_year AS (
+    SELECT ngram, year, count(*)::BIGINT AS frequency, count(DISTINCT doc_id)::BIGINT AS book_frequency
+    FROM occ GROUP BY ngram, year
+)
+SELECT ngram, string_split(ngram, ' ') AS tokens, year, frequency, book_frequency
+FROM per_year
+QUALIFY sum(frequency) OVER (PARTITION BY ngram) >= 20
+"""

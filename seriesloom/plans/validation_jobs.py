@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import INTEGER_PATTERN
 from ..operators import children as ch
-from ..sources.gram_lines import data_fields, spread, with_tokens
+from ..sources.gram_lines import data_fields, with_tokens
+from ..sources.scan import spread
 from ..sources.store import write_and_read
 from .common import corpus, fit_table, input_root, lines
 from .level_jobs import level_tables

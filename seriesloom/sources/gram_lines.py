@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .scan import spread
 from ..functions.text import (
     as_integer,
     join_tokens,
@@ -56,18 +57,6 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a scan of few partitions (a single small file) over all cores.
-
-    Parsing is CPU-bound; a large input already arrives in many splits and is
-    left as it is, so this never adds a shuffle at scale.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def with_tokens(lines: DataFrame) -> DataFrame:
     """Add ``body`` (line without trailing CR), ``tokens``, ``ngram``, ``n_tokens``."""
     body = strip_trailing_cr(F.col("line"))

@@ -1,23 +1,51 @@
-"""Global rank of rows in a total order, computed without one big task.
+"""Positions and compact ids of rows, computed without one big task.
 
 ``row_number()`` over a window without ``partitionBy`` moves every row into a
-single task. Here the rows are range-partitioned and sorted by the order
-instead; the stored partitions are counted (one small number per partition),
-and each row's rank is the rows before its partition plus its index inside
-it. The rank depends only on the order, never on how Spark split the data,
-so it is stable across reruns: the ids it gives are deterministic.
+single task. Both helpers here number rows inside their partitions instead:
+the partitions are stored, counted (one small number per partition), and a
+row's number is the rows of all earlier partitions plus its index inside its
+own. Only the per-partition counts reach the driver.
+
+* ``global_rank``: position in a total order. Rows are range-partitioned and
+  sorted by the order first, so the number is the true rank.
+* ``partition_ids``: unique, dense ids (0..n-1) over the partitioning the
+  rows already have (for example the hash partitioning left by a grouping),
+  with rows sorted by a key inside each partition so that the ids do not
+  depend on the order in which a task received its rows. No range sample and
+  no extra shuffle, for tables that need stable ids but not ranks.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, new_token, work_dir
 
 _LOCAL_MASK = (1 << 33) - 1
 
 
+def _tag(df: DataFrame) -> DataFrame:
+    """Add the partition number and the row index inside the partition."""
+    return df.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))
+    )
+
+
+def _number(tagged: DataFrame, col: str, start: int) -> DataFrame:
+    """``col`` = rows of earlier partitions + index inside the partition + start."""
+    # One row per non-empty partition: bounded by the partition count.
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
+    running = 0
+    pairs = []
+    for row in sorted(counts, key=lambda r: r["_part"]):
+        pairs += [F.lit(row["_part"]), F.lit(running).cast("bigint")]
+        running += row["n"]
+    base = F.element_at(F.create_map(*pairs), F.col("_part")) if pairs else F.lit(0).cast("bigint")
+    return tagged.withColumn(col, base + F.col("_local") + F.lit(start)).drop("_part", "_local")
+
+
 def global_rank(
     df: DataFrame,
     order: list[Column],
@@ -29,36 +57,35 @@ def global_rank(
 
     ``order`` must be a total order (ties broken by a unique column) for the
     ranks to be unique and stable. The sorted rows are checkpointed into the
-    session's checkpoint folder so that the partition counts and the ranks
-    come from the same stored partitions.
+    session's checkpoint folder so that the counts and the ranks come from the
+    same stored partitions, and the result keeps the range partitioning: its
+    partitions are in rank order. The rows are persisted while the checkpoint
+    is written, so the input plan runs once for the sort (besides the range
+    sample) instead of once more for the checkpoint file.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
-        .checkpoint(eager=True)
-    )
-    # One row per non-empty partition: bounded by the partition count.
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets[row["_part"]] = running
-        running += row["n"]
-    if offsets:
-        pairs = []
-        for part, offset in offsets.items():
-            pairs += [F.lit(part), F.lit(offset).cast("bigint")]
-        base = F.element_at(F.create_map(*pairs), F.col("_part"))
-    else:
-        base = F.lit(0).cast("bigint")
-    return tagged.withColumn(rank_col, base + F.col("_local") + F.lit(start)).drop(
-        "_part", "_local"
-    )
+    sorted_rows = _tag(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
+    sorted_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = sorted_rows.checkpoint(eager=True)
+    finally:
+        sorted_rows.unpersist()
+    return _number(tagged, rank_col, start)
+
+
+def partition_ids(df: DataFrame, order: list[Column], id_col: str, start: int = 0) -> DataFrame:
+    """Add ``id_col``: a unique id per row, dense from ``start``, stable for stored input.
+
+    ``order`` must be a total order. The tagged rows are written once to a
+    fresh folder below the shared work folder and read back, which cuts the
+    lineage; the ids are computed from that stored copy.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "staging", new_token())
+    _tag(df.sortWithinPartitions(*order)).write.mode("errorifexists").parquet(path)
+    return _number(spark.read.parquet(path), id_col, start)
 
 
 def row_at(df: DataFrame, order: list[Column], position: int) -> DataFrame:

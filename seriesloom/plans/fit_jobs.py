@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.ranking import global_rank
 from ..operators import children as ch
 from ..operators.fit import map_total, model_inputs
+from ..operators.pandas_fit import ols_by_numpy
 from ..sources.store import write_and_read
 from .common import END_YEAR, START_YEAR, corpus, fit_table, input_root
 
@@ -53,6 +54,11 @@ def dense_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ols_numpy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per n-gram least squares solved by NumPy over Arrow batches (a check of the closed form)."""
+    return ols_by_numpy(model_inputs(corpus(spark, data_dir).data, START_YEAR, END_YEAR))
+
+
 def ngram_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table: coefficients, error and z-scored series per n-gram."""
     return fit_table(spark, data_dir).select(

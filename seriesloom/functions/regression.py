@@ -51,14 +51,27 @@ def window_map(map_col: str, start_year: int, end_year: int) -> F.Column:
 
 
 def _dsum(arr: str) -> str:
-    return f"aggregate({arr}, cast(0 as {DEC}), (acc, x) -> cast(acc + cast(x as {DEC}) as {DEC}))"
+    """Exact sum of a bigint array as a decimal.
+
+    Summed in bigint first; ``try_add`` turns an overflow into NULL, and only
+    then is the row summed again in decimal (slow: 38 digits use BigDecimal).
+    """
+    fast = f"aggregate({arr}, cast(0 as bigint), (acc, x) -> try_add(acc, x))"
+    slow = f"aggregate({arr}, cast(0 as {DEC}), (acc, x) -> cast(acc + cast(x as {DEC}) as {DEC}))"
+    return f"coalesce(cast({fast} as {DEC}), {slow})"
 
 
 def _dprod(a: str, b: str) -> str:
-    return (
+    """Exact sum of products of two bigint arrays, bigint first as in ``_dsum``."""
+    fast = (
+        f"aggregate(zip_with({a}, {b}, (x, y) -> try_multiply(x, y)), "
+        "cast(0 as bigint), (acc, v) -> try_add(acc, v))"
+    )
+    slow = (
         f"aggregate(zip_with({a}, {b}, (x, y) -> cast(cast(x as {DEC}) * cast(y as {DEC}) as {DEC})), "
         f"cast(0 as {DEC}), (acc, v) -> cast(acc + v as {DEC}))"
     )
+    return f"coalesce(cast({fast} as {DEC}), {slow})"
 
 
 def _fsum(arr: str) -> str:
@@ -101,15 +114,26 @@ def _exact_moments(df: DataFrame, n_col: str, l_col: str, r_col: str) -> DataFra
     )
     # Exact collinearity of the points (L_i, R_i): pick q, the first index
     # where L differs from L[0]; none means L is constant.
+    # Tested in bigint first; an overflow makes a comparison NULL, and exists
+    # then gives NULL unless another point already proved full rank, so only
+    # such rows repeat the test in decimal.
+    def off_line(kind: str) -> str:
+        def diff(col: str, i: str) -> str:
+            if kind == "bigint":
+                return f"try_subtract({col}[{i}], {col}[0])"
+            return f"cast(cast({col}[{i}] as {DEC}) - cast({col}[0] as {DEC}) as {DEC})"
+
+        def mul(x: str, y: str) -> str:
+            return f"try_multiply({x}, {y})" if kind == "bigint" else f"cast({x} * {y} as {DEC})"
+
+        return (
+            f"exists(sequence(1, _n), i -> "
+            f"{mul(diff(l_col, 'i - 1'), diff(r_col, '_q - 1'))} <> "
+            f"{mul(diff(r_col, 'i - 1'), diff(l_col, '_q - 1'))})"
+        )
+
     rank = F.expr(
-        f"""
-        case when _q = 0 then false else exists(
-            sequence(1, _n),
-            i -> cast(cast({l_col}[i - 1] as {DEC}) - cast({l_col}[0] as {DEC}) as {DEC})
-                   * cast(cast({r_col}[_q - 1] as {DEC}) - cast({r_col}[0] as {DEC}) as {DEC})
-                 <> cast(cast({r_col}[i - 1] as {DEC}) - cast({r_col}[0] as {DEC}) as {DEC})
-                   * cast(cast({l_col}[_q - 1] as {DEC}) - cast({l_col}[0] as {DEC}) as {DEC}))
-        end"""
+        f"case when _q = 0 then false else coalesce({off_line('bigint')}, {off_line('decimal')}) end"
     )
     out = out.withColumn(
         "_q", F.expr(f"array_position(transform({l_col}, x -> x <> {l_col}[0]), true)")

@@ -112,6 +112,23 @@ def test_closed_form_matches_pinv(spark, shape):
     assert got["full_rank"] is expected_rank
 
 
+@pytest.mark.parametrize("collinear", [False, True])
+def test_exact_fit_survives_bigint_overflow(spark, collinear):
+    # Counts near 3e9: their squares and products overflow bigint, so the
+    # moments and the rank test take the decimal path.
+    t = np.arange(201, dtype=object)
+    base = 3_000_000_000
+    l = [base + int(x % 9) * 1_000_003 for x in t]
+    r = [2 * v + 7 for v in l] if collinear else [base + int((x * x) % 13) * 999_983 for x in t]
+    n = [3 * a + 5 * b + int(x % 4) for a, b, x in zip(l, r, t)]
+    df = spark.createDataFrame([(n, l, r)], "n array<bigint>, l array<bigint>, r array<bigint>")
+    got = fit_series(df, "n", "l", "r", exact=True).collect()[0]
+    assert got["full_rank"] is (not collinear)
+    slopes, ic, rmse = _pinv_fit(np.array(n, dtype=float), np.array(l, dtype=float), np.array(r, dtype=float))
+    assert got["coef_l"] == pytest.approx(slopes[0], rel=1e-6, abs=1e-6)
+    assert got["coef_r"] == pytest.approx(slopes[1], rel=1e-6, abs=1e-6)
+
+
 def test_float_refit_agrees_with_exact_on_integer_values(spark):
     t = np.arange(201)
     n, l, r = (np.asarray(v, dtype=np.int64) for v in SHAPES["regular"](t))

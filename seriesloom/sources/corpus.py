@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranking import partition_ids
-from .gram_lines import corpus_rows
+from .gram_lines import corpus_rows, read_text_lines
 from .store import load_or_create
 
 
@@ -98,3 +98,8 @@ def load_corpus(spark: SparkSession, lines: DataFrame, root: str) -> Corpus:
     )
     data = load_or_create(spark, f"{root}/data", lambda: build_data_table(array))
     return Corpus(array=array, tokens=tokens, contains=contains, data=data)
+
+
+def load_text_corpus(spark: SparkSession, paths: str | list[str], root: str) -> Corpus:
+    """The four tables from raw n-gram text files, e.g. ``data/[0-9]*`` (one folder per order)."""
+    return load_corpus(spark, read_text_lines(spark, paths), root)

@@ -40,9 +40,11 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     ``paths`` may be files, directories or globs such as ``root/[0-9]*`` (one
     directory per n-gram order). ``landed_at`` is the file's modification
     time, ``n_order`` the number in the parent directory's name, and
-    ``line_id`` grows with the position inside a file, so a later copy of a
-    line in the same file wins. One gzip file is one task; repartition after
-    the read if files are few and large.
+    ``line_id`` grows with the position inside a file split, so a later copy
+    of a line in the same gzip file (never split) wins. A plain file larger
+    than ``spark.sql.files.maxPartitionBytes`` is read in several splits with
+    no order between them; deliver re-sent lines in a later file instead,
+    which then wins by its landing time. One gzip file is one task.
     """
     raw = spark.read.text(paths)
     return raw.select(

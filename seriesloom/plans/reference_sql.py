@@ -425,3 +425,48 @@ SELECT ngram, string_split(ngram, ' ') AS tokens, year, frequency, book_frequenc
 FROM per_year
 QUALIFY sum(frequency) OVER (PARTITION BY ngram) >= 20
 """
+
+# Logged search requests answered against the corpus: one request per
+# request_id; kind trimmed and lower-cased; text trimmed with inner white space
+# collapsed; word (one token) by token and position, phrase by leading
+# tokens, lookup by the whole n-gram with its zero-filled window counts.
+SEARCH_REQUEST_ANSWERS_SQL = (
+    "WITH"
+    + PARSED_LINES_CTE
+    + r""",
+years AS (SELECT range::INTEGER AS year FROM range(1800, 2001)),
+cells AS (
+    SELECT n.ngram, y.year, coalesce(p.frequency, 0)::BIGINT AS v
+    FROM ngrams n CROSS JOIN years y
+    LEFT JOIN parsed_lines p ON p.ngram = n.ngram AND p.year = y.year
+),
+wide AS (SELECT ngram, list(v ORDER BY year) AS counts FROM cells GROUP BY ngram),
+req AS (
+    SELECT DISTINCT ON (request_id) request_id, kind, query_text FROM search_requests
+),
+norm AS (
+    SELECT request_id,
+           lower(regexp_replace(kind, '^\s+|\s+$', '', 'g')) AS kind,
+           regexp_replace(regexp_replace(query_text, '\s+', ' ', 'g'), '^ | $', '', 'g') AS q
+    FROM req
+),
+valid AS (
+    SELECT request_id, kind, q, string_split(q, ' ') AS qt FROM norm
+    WHERE kind IN ('word', 'phrase', 'lookup') AND q IS NOT NULL AND q <> ''
+      AND (kind <> 'word' OR len(string_split(q, ' ')) = 1)
+),
+positions AS (
+    SELECT ngram, unnest(tokens) AS tok, unnest(range(len(tokens)))::INTEGER AS position FROM chosen
+)
+SELECT v.request_id, v.kind, p.ngram, p.position, NULL::BIGINT[] AS counts
+FROM valid v JOIN positions p ON v.kind = 'word' AND p.tok = v.q
+UNION ALL
+SELECT v.request_id, v.kind, c.ngram, 0 AS position, NULL::BIGINT[] AS counts
+FROM valid v JOIN chosen c
+  ON v.kind = 'phrase' AND len(c.tokens) >= len(v.qt) AND c.tokens[1:len(v.qt)] = v.qt
+UNION ALL
+SELECT v.request_id, v.kind, c.ngram, NULL::INTEGER AS position, w.counts
+FROM valid v JOIN chosen c ON v.kind = 'lookup' AND c.ngram = v.q
+LEFT JOIN wide w ON w.ngram = c.ngram
+"""
+)

@@ -50,9 +50,12 @@ def line_problems(raw: DataFrame) -> DataFrame:
     problems = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda p: p.isNotNull()
     )
+    # explode_outer and a NULL filter: a plain explode would make the
+    # optimizer evaluate every check a second time in a pushed-down
+    # non-empty filter.
     return flagged.select(
-        "line_id", F.explode(problems).alias("problem"), "file_name", "line"
-    )
+        "line_id", F.explode_outer(problems).alias("problem"), "file_name", "line"
+    ).where(F.col("problem").isNotNull())
 
 
 def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,16 +34,27 @@ def _tag(df: DataFrame) -> DataFrame:
 
 
 def _number(tagged: DataFrame, col: str, start: int) -> DataFrame:
-    """``col`` = rows of earlier partitions + index inside the partition + start."""
-    # One row per non-empty partition: bounded by the partition count.
+    """``col`` = rows of earlier partitions + index inside the partition + start.
+
+    The offsets table has one row per non-empty partition, a size bounded by
+    the partition count, so it is broadcast; the broadcast join keeps the
+    partitioning and order of the stored rows.
+    """
+    spark = tagged.sparkSession
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
     running = 0
-    pairs = []
+    offsets = []
     for row in sorted(counts, key=lambda r: r["_part"]):
-        pairs += [F.lit(row["_part"]), F.lit(running).cast("bigint")]
+        offsets.append((row["_part"], running))
         running += row["n"]
-    base = F.element_at(F.create_map(*pairs), F.col("_part")) if pairs else F.lit(0).cast("bigint")
-    return tagged.withColumn(col, base + F.col("_local") + F.lit(start)).drop("_part", "_local")
+    if not offsets:
+        return tagged.withColumn(col, F.lit(None).cast("bigint")).drop("_part", "_local")
+    table = spark.createDataFrame(offsets, "_part int, _base bigint")
+    return (
+        tagged.join(F.broadcast(table), "_part")
+        .withColumn(col, F.col("_base") + F.col("_local") + F.lit(start))
+        .drop("_part", "_local", "_base")
+    )
 
 
 def global_rank(

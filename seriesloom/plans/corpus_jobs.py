@@ -139,3 +139,17 @@ def sample_by_hash(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame
     return parsed_lines(spark, data_dir).where(
         F.expr(f"pmod(xxhash64(ngram), {k}) = 0")
     ).select("ngram", "year", "frequency")
+
+
+def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """N-grams and sparse rows per scan partition of the stored array table.
+
+    A skew check before a fit: one partition far above the others means the
+    stored files are uneven. One aggregation, one row per partition.
+    """
+    array = corpus(spark, data_dir).array
+    return (
+        array.select(F.spark_partition_id().alias("partition"), F.size("years").alias("n_years"))
+        .groupBy("partition")
+        .agg(F.count(F.lit(1)).alias("ngrams"), F.sum("n_years").cast("long").alias("sparse_rows"))
+    )

@@ -22,13 +22,15 @@ CHUNK_BYTES = 2 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 _WORD = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -76,25 +78,30 @@ class Chunk:
         sums = np.concatenate(([0], np.cumsum(wanted[self.data], dtype=np.int64)))
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
-    def word_hashes(self, table: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    def word_hashes(self, table: np.ndarray = BYTE_VALUES) -> np.ndarray:
         """A 64-bit hash of each word's bytes; ``table`` gives the value of a byte."""
-        return span_hashes(table[self.data], self.starts, self.ends)
+        return Spans(table[self.data]).hashes(self.starts, self.ends)
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the spans of a value sequence; equal spans have equal hashes.
+class Spans:
+    """Hashes of spans of a value sequence; equal spans have equal hashes.
 
-    Sum of value times power of the base, taken from prefix sums and shifted
-    back to position 0, all modulo 2**64.
+    A hash is the sum of value times power of the base, taken from prefix sums
+    and shifted back to position 0, all modulo 2**64.
     """
-    sums = np.concatenate((np.zeros(1, _WORD), np.cumsum(values * _powers(_BASE, len(values)), dtype=_WORD)))
-    back = _powers(_BASE_INVERSE, len(values) + 1)
-    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(_WORD))
+
+    def __init__(self, values: np.ndarray):
+        terms = values * _powers(_BASE, len(values))
+        self._sums = np.concatenate((np.zeros(1, _WORD), np.cumsum(terms, dtype=_WORD)))
+        self._back = _powers(_BASE_INVERSE, len(values) + 1)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._back[starts] + (ends - starts).astype(_WORD))
 
 
 def lower_case_values() -> np.ndarray:
     """Byte values under which A-Z hash as a-z."""
-    return _BYTE_VALUES[LOWER]
+    return BYTE_VALUES[LOWER]
 
 
 def window_hashes(chunk: Chunk, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +132,11 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
 
 
-def chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a text column into chunks of about ``chunk_bytes``; a longer text is a chunk of its own."""
+def chunks(column: pa.Array | pa.ChunkedArray, breaks: np.ndarray = IS_SPACE, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """Cut a text column into chunks of about ``chunk_bytes``; a longer text is a chunk of its own.
+
+    ``breaks`` is a 256-entry table of the bytes that separate words.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     at, data = _buffers(column)
@@ -134,12 +144,12 @@ def chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -
     while row < n:
         stop = max(row + 1, int(np.searchsorted(at, at[row] + chunk_bytes, "right")) - 1)
         stop = min(stop, n)
-        yield _chunk(row, data[at[row] : at[stop]], at[row : stop + 1] - at[row])
+        yield _chunk(row, data[at[row] : at[stop]], at[row : stop + 1] - at[row], breaks)
         row = stop
 
 
-def _chunk(row: int, data: np.ndarray, bounds: np.ndarray) -> Chunk:
-    inside = ~IS_SPACE[data]
+def _chunk(row: int, data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray) -> Chunk:
+    inside = ~breaks[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]

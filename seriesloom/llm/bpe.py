@@ -3,9 +3,9 @@
 Most words of a corpus are few different ones. Their token ids are worked out
 once and compiled into a minimal acyclic transducer (``transducer``), a file
 that Spark hands to every executor and that its processes map into memory. A
-text is cut into words by the tokenizer's split pattern, all words of a batch
-are looked up together, and words that the list lacks are merged pair by pair.
-Ids never depend on what is in the list.
+text is cut into words as the tokenizer's split pattern does, the different words
+of a stretch of text are looked up together, and those that the list lacks are
+merged pair by pair, all at once. Ids never depend on what is in the list.
 
 Ids are packed: 4 bytes each, little endian, as training loaders read them.
 """
@@ -31,10 +31,12 @@ from . import transducer, words
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+SPACE, LETTER, NUMBER, OTHER = range(4)
+WIDEST = 64  # bytes of a word that is merged together with others
+NO_MERGE = np.int64(1) << 60
 LEXICON_SIZE = 30_000
-COUNT_BYTES = 4 << 20  # text over which words are counted before they are shuffled
+STRETCH = 4 << 20  # bytes of text whose words are handled together
 COUNT_LEAST = 4
-CACHE_SIZE = 300_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -61,6 +63,12 @@ class Vocabulary:
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self.merges.setdefault((ids[a], ids[b]), (rank, ids[a + b]))
 
+        # Merges by pair, as rank and new id in one number, for whole arrays of pairs.
+        pairs = sorted((a << 20 | b, rank << 20 | new) for (a, b), (rank, new) in self.merges.items()) or [(-1, 0)]
+        self.pairs, self.results = (np.array(x, np.int64) for x in zip(*pairs))
+        first = np.array(self.byte_ids, np.int64)
+        self.byte_results = self._results(np.repeat(first, 256), np.tile(first, 256)).reshape(256, 256)
+
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Token ids of one word: join the pair of lowest rank, leftmost first, until none is left."""
         ids, merges = [self.byte_ids[b] for b in word], self.merges
@@ -72,11 +80,100 @@ class Vocabulary:
             ids[i : i + 2] = [merges[ids[i], ids[i + 1]][1]]
         return tuple(ids)
 
+    def _results(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left << 20 | right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == key) & (right >= 0), self.results[at], NO_MERGE)
+
+    def merge_all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` for many words: ids of all, one after the other, and how many each has."""
+        length = ends - starts
+        count, found = np.zeros(len(starts), np.int64), []
+        for width in range(1, WIDEST + 1):
+            rows = np.flatnonzero(length == width)
+            if not len(rows):
+                continue
+            own = data[starts[rows, None] + np.arange(width)]
+            ids = np.array(self.byte_ids, np.int64)[own]
+            results = np.full((len(rows), width), NO_MERGE)  # of each id with the next one
+            results[:, :-1] = self.byte_results[own[:, :-1], own[:, 1:]]
+            while len(rows):
+                best = results.argmin(1)
+                line = np.arange(len(rows))
+                result = results[line, best]
+                done = result == NO_MERGE
+                if done.any():
+                    count[rows[done]] = ids.shape[1]
+                    found.append((rows[done], ids[done].ravel()))
+                    rows, ids, results, best, result = (x[~done] for x in (rows, ids, results, best, result))
+                    line = line[: len(rows)]
+                if not len(rows):
+                    break
+                # Every word left has one id less after this merge.
+                ids[line, best] = result & 0xFFFFF
+                stay = np.ones(ids.shape, bool)
+                stay[line, best + 1] = False
+                ids, results = ids[stay].reshape(len(rows), -1), results[stay].reshape(len(rows), -1)
+                following = np.where(best + 1 < ids.shape[1], ids[line, np.minimum(best + 1, ids.shape[1] - 1)], -1)
+                results[line, best] = self._results(ids[line, best], following)
+                some = np.flatnonzero(best)
+                results[some, best[some] - 1] = self._results(ids[some, best[some] - 1], ids[some, best[some]])
+        for i in np.flatnonzero(length > WIDEST):
+            ids = self.merge(data[starts[i] : ends[i]].tobytes())
+            count[i] = len(ids)
+            found.append((np.array([i]), np.array(ids)))
+        bounds, out = np.concatenate(([0], np.cumsum(count))), np.empty(count.sum(), np.uint32)
+        for rows, ids in found:
+            out[_spread(bounds[rows], count[rows])] = ids
+        return out, count
+
+
+def _spread(starts: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Positions starts[i], starts[i] + 1, ... (count[i] of them) for all i."""
+    first = np.cumsum(count) - count
+    return np.arange(count.sum()) + np.repeat(starts - first, count)
+
+
+def _classes() -> np.ndarray:
+    """The class of every code point in the split pattern."""
+    out = np.full(0x110000, OTHER, np.uint8)
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for kind, members in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        found = "".join(regex.findall(members, every))
+        out[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
+    return out
+
+
+def split_words(points: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """First code point of each word, for texts ``points[bounds[i]:bounds[i + 1]]``; same words as ``SPLIT``."""
+    n = len(points)
+    kind = classes[points]
+    begins = np.zeros(n + 3, bool)  # a few more, so that looking ahead stays inside
+    edge = begins.copy()
+    edge[bounds] = True
+    begins[:n] = edge[:n]
+    begins[1:n] |= kind[1:] != kind[:-1]
+    # The last of several white space characters before a word stands alone, or goes with it if it is a space.
+    after = np.flatnonzero((kind[1:] != SPACE) & (kind[:-1] == SPACE) & ~edge[1:n]) + 1
+    begins[after - 1] = True
+    begins[after[points[after - 1] == 0x20]] = False
+    # 's and its like: an apostrophe that begins a word, with the letters after it.
+    quote = np.flatnonzero((points == 0x27) & begins[:n])
+    padded = np.concatenate((points, np.zeros(3, points.dtype)))
+    one, two = padded[quote + 1], padded[quote + 2]
+    inside = ~edge[quote + 1]
+    short = inside & np.isin(one, [ord(c) for c in "stmd"])
+    long = inside & ~edge[quote + 2] & np.any([(one == ord(a)) & (two == ord(b)) for a, b in ("re", "ve", "ll")], axis=0)
+    for which, length in ((short, 1), (long, 2)):
+        begins[quote[which] + 1] = False
+        begins[quote[which] + 1 + length] = True
+    return np.flatnonzero(begins[:n])
+
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Letter runs with the space before them, and how often they occur, per stretch of text."""
     for batch in batches:
-        for chunk in words.chunks(batch.column("text"), ~words.IS_LETTER, COUNT_BYTES):
+        for chunk in words.chunks(batch.column("text"), ~words.IS_LETTER, STRETCH):
             starts = chunk.starts - ((chunk.starts > 0) & (chunk.data[chunk.starts - 1] == 0x20))
             hashes = words.Spans(words.BYTE_VALUES[chunk.data]).hashes(starts, chunk.ends)
             _, first, count = np.unique(hashes, return_index=True, return_counts=True)
@@ -123,60 +220,57 @@ class Encoder:
     def __getstate__(self):
         return self.__dict__ | {"_state": None}
 
-    def _opened(self) -> tuple:
+    def _opened(self) -> tuple[np.ndarray, np.ndarray]:
         if self._state is None:
-            special = {text.encode(): (i,) for text, i in self.vocabulary.special.items()}
-            cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.vocabulary.special, key=len, reverse=True))) + ")") if special else None
-            self._state = np.load(SparkFiles.get(self.file), mmap_mode="r"), special, cut, {}
+            self._state = np.load(SparkFiles.get(self.file), mmap_mode="r"), _classes()
         return self._state
 
-    def _lengths(self, text: str) -> list[int]:
-        """Characters of each word of a text; special tokens are words of their own."""
-        _, special, cut, _ = self._opened()
-        if not any(s in text for s in self.vocabulary.special):
-            return list(map(len, SPLIT.findall(text)))
-        out: list[int] = []
-        for part in cut.split(text):
-            out += [len(part)] if part in self.vocabulary.special else map(len, SPLIT.findall(part))
-        return out
-
-    def _merged(self, word: bytes) -> tuple[int, ...]:
-        _, special, _, cache = self._opened()
-        found = cache.get(word)
-        if found is None:
-            found = special.get(word) or self.vocabulary.merge(word)
-            if len(cache) >= CACHE_SIZE:
-                cache.clear()
-            cache[word] = found
-        return found
+    def _cut(self, text: str) -> list[tuple[str, int | None]]:
+        """Parts of a text between special tokens, and the special tokens."""
+        special = self.vocabulary.special
+        pattern = "(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")"
+        return [(part, special.get(part)) for part in regex.split(pattern, text) if part]
 
     def _encode_chunk(self, chunk: words.Chunk) -> list[bytes]:
-        table = self._opened()[0]
         raw = chunk.data.tobytes()
-        lengths = [self._lengths(raw[a:b].decode()) for a, b in zip(chunk.bounds, chunk.bounds[1:])]
-        per_text = np.cumsum([0, *map(len, lengths)])
-        characters = np.append(np.flatnonzero((chunk.data & 0xC0) != 0x80), len(chunk.data))
-        ends = characters[np.cumsum(np.array([n for x in lengths for n in x], np.int64))]
-        starts = np.concatenate((np.zeros(1, np.int64), ends[:-1]))[: len(ends)]
-        place = transducer.look_up(table, self.classes, chunk.data, starts, ends)
+        if any(s.encode() in raw for s in self.vocabulary.special):
+            return [self._encode_parts(raw[a:b].decode()) for a, b in zip(chunk.bounds, chunk.bounds[1:])]
+        return self._encode_plain(chunk.data, chunk.bounds)
+
+    def _encode_parts(self, text: str) -> bytes:
+        out = []
+        for part, special in self._cut(text):
+            data = np.frombuffer(part.encode(), np.uint8)
+            out += [np.array([special], "<u4").tobytes()] if special is not None else self._encode_plain(data, np.array([0, len(data)]))
+        return b"".join(out)
+
+    def _encode_plain(self, data: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        table, classes = self._opened()
+        if not len(data):
+            return [b""] * (len(bounds) - 1)
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        starts = characters[split_words(points, np.searchsorted(characters, bounds), classes)]
+        ends = np.append(starts[1:], len(data))
+        hashes = words.Spans(words.BYTE_VALUES[data]).hashes(starts, ends)
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        begin, end = starts[first], ends[first]
+        place = transducer.look_up(table, self.classes, data, begin, end)
         known = place >= 0
-        others = [self._merged(raw[a:b]) for a, b in zip(starts[~known].tolist(), ends[~known].tolist())]
-        count = np.zeros(len(ends), np.int64)
-        count[known] = self.bounds[place[known] + 1] - self.bounds[place[known]]
-        count[~known] = list(map(len, others))
-        bounds = np.concatenate(([0], np.cumsum(count)))
-        ids = np.empty(bounds[-1], "<u4")
-        from_list = np.repeat(known, count)
-        inside = np.arange(bounds[-1]) - np.repeat(bounds[:-1], count)
-        ids[from_list] = self.ids[np.repeat(self.bounds[place[known]], count[known]) + inside[from_list]]
-        ids[~from_list] = [i for x in others for i in x]
-        return [ids[a:b].tobytes() for a, b in zip(bounds[per_text[:-1]], bounds[per_text[1:]])]
+        merged, n_merged = self.vocabulary.merge_all(data, begin[~known], end[~known])
+        pool = np.concatenate((self.ids, merged))
+        at, count = np.empty(len(first), np.int64), np.empty(len(first), np.int64)
+        at[known], count[known] = self.bounds[place[known]], self.bounds[place[known] + 1] - self.bounds[place[known]]
+        at[~known], count[~known] = len(self.ids) + np.cumsum(n_merged) - n_merged, n_merged
+        ids = pool[_spread(at[which], count[which])].astype("<u4")
+        until = np.concatenate(([0], np.cumsum(count[which])))[np.searchsorted(starts, bounds)]
+        return [ids[a:b].tobytes() for a, b in zip(until, until[1:])]
 
     def encode(self, text: Column | str) -> Column:
         """Packed token ids of each text; a null is encoded as an empty text."""
 
         def run(column: pa.Array) -> pa.Array:
-            return pa.array([x for chunk in words.chunks(column) for x in self._encode_chunk(chunk)], pa.binary())
+            return pa.array([x for chunk in words.chunks(column, chunk_bytes=STRETCH) for x in self._encode_chunk(chunk)], pa.binary())
 
         return F.arrow_udf(run, "binary")(text)
 

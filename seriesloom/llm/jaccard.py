@@ -295,3 +295,13 @@ def document_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     rows = docs.select(F.col("doc_id").cast("bigint")).join(linked, "doc_id", "left")
     known = F.col("doc_id").isNotNull()
     return rows.select("doc_id", F.when(known, F.coalesce("n_shingles", F.lit(0))).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` with one document of each component, the one with the smallest doc_id.
+
+    Rows without a doc_id stay, as nothing links them.
+    """
+    linked = link_documents(docs, width, percent)
+    dropped = stored(linked.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")), "near_copies")
+    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")

@@ -34,8 +34,8 @@ from . import words
 from .components import components
 from .scratch import stored
 
-FRAGMENT_BYTES = 16 << 20  # text whose shingles make up one fragment
-FLUSH_BYTES = 8 << 20
+FRAGMENT_BYTES = 10 << 20  # text whose shingles make up one fragment
+FLUSH_BYTES = 5 << 20
 PARTS = 8
 BITMAP_WORDS = 16
 HUB_KEYS = 8
@@ -233,16 +233,12 @@ def _could_link(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold: partial overlaps per range of the order, summed."""
-    parts = sets.select("doc_id", "size", F.posexplode("parts").alias("range", "part"))
-    x = parts.select(F.col("doc_id").alias("a"), "range", F.col("size").alias("size_a"), F.col("part").alias("part_a"))
-    y = parts.select(F.col("doc_id").alias("b"), "range", F.col("size").alias("size_b"), F.col("part").alias("part_b"))
-    partial = pairs.join(x, "a").join(y, ["b", "range"]).select(
-        "a", "b", "size_a", "size_b", F.size(F.array_intersect("part_a", "part_b")).cast("bigint").alias("n")
-    )
-    total = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("n").alias("n"))
-    return total.where((100 + percent) * F.col("n") >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
-
-
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = sets.select("doc_id", "size", "parts").join(wanted, "doc_id", "left_semi")
+    x, y = needed.alias("x"), needed.alias("y")
+    both = pairs.join(x, F.col("a") == F.col("x.doc_id")).join(y, F.col("b") == F.col("y.doc_id"))
+    overlap = sum((F.size(F.array_intersect(F.col("x.parts")[k], F.col("y.parts")[k])) for k in range(PARTS)), F.lit(0))
+    return both.where((100 + percent) * overlap.cast("bigint") >= percent * (F.col("x.size") + F.col("y.size"))).select("a", "b")
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -258,27 +254,29 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     able = sets.where("parts is not null")
     classes = able.groupBy("digest", "digest2", "size").agg(F.min("doc_id").alias("first_id"))
     members = stored(able.select("doc_id", "digest", "digest2", "size").join(classes, ["digest", "digest2", "size"]).select("doc_id", "first_id"), "copies")
-    firsts = able.join(members.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
+    firsts = members.where("doc_id = first_id").select("doc_id")
     needed = F.col("n_shared") - F.ceil(F.col("size") * percent / 100).cast("bigint") + 1
-    keys = firsts.select("doc_id", "size", "n_shared", F.posexplode(F.slice(F.flatten("parts"), F.lit(1), needed.cast("int"))).alias("nth", "key"))
+    prefix = able.select("doc_id", "size", "n_shared", F.slice(F.flatten("parts"), F.lit(1), needed.cast("int")).alias("prefix"))
+    keys = prefix.join(firsts, "doc_id", "left_semi").select("doc_id", "size", "n_shared", F.posexplode("prefix").alias("nth", "key"))
     keys = stored(keys, "keys")
     hubs = keys.groupBy("key").agg(F.max(F.struct(F.col("n_shared") / F.col("size"), -F.col("doc_id"))).alias("top"), F.count("*").alias("n"))
     to_hub = keys.where(F.col("nth") < HUB_KEYS).join(hubs.where("n > 1").select("key", (-F.col("top.col2")).alias("hub")), "key")
     pairs = to_hub.where("doc_id <> hub").select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
-    links = stored(_verified(pairs, firsts, percent), "hub_links")
+    pairs = stored(pairs, "hub_pairs")
+    links = stored(_verified(pairs, able, percent), "hub_links")
 
     labels = components(links)
     placed = keys.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     counts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = counts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").select("key", F.col("main.component").alias("main"))
-    open_keys = placed.join(main, "key").join(firsts.select("doc_id", "size", "n_shared", "bitmap"), "doc_id")
+    open_keys = placed.join(main, "key").join(able.select("doc_id", "size", "n_shared", "bitmap"), "doc_id")
     open_keys = stored(open_keys, "open_keys")
     x, y = open_keys.where("component <> main").alias("x"), open_keys.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
     apart = F.col("x.component") != F.col("y.component")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & apart & once & _could_link(percent))
-    rest = rest.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
-    more = stored(_verified(rest, firsts, percent), "other_links")
+    rest = stored(rest.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct(), "other_pairs")
+    more = stored(_verified(rest, able, percent), "other_links")
     labels = components(links.union(more)) if more.take(1) else labels
 
     place = members.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left").select("doc_id", F.coalesce("component", "first_id").alias("component_id"))

@@ -37,6 +37,7 @@ from .scratch import stored
 FRAGMENT_BYTES = 10 << 20  # text whose shingles make up one fragment
 FLUSH_BYTES = 5 << 20
 PARTS = 8
+FIRST_PARTS = 2  # ranges that are looked at before the others
 BITMAP_WORDS = 16
 HUB_KEYS = 8
 
@@ -231,6 +232,20 @@ def _could_link(percent: int) -> Column:
     return (percent * F.greatest("x.size", "y.size") <= 100 * F.least("x.size", "y.size")) & near & alike
 
 
+def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can still reach the threshold after the overlap in the first ranges.
+
+    Bitmaps say little about long documents. A quarter of their shingles settles
+    nearly all pairs, and only that quarter is moved.
+    """
+    start = F.slice("parts", 1, FIRST_PARTS)
+    some = sets.select("doc_id", "size", start.alias("start"), (F.col("n_shared") - F.size(F.flatten(start))).alias("left"))
+    both = pairs.join(some.alias("x"), F.col("a") == F.col("x.doc_id")).join(some.alias("y"), F.col("b") == F.col("y.doc_id"))
+    overlap = sum((F.size(F.array_intersect(F.col("x.start")[k], F.col("y.start")[k])) for k in range(FIRST_PARTS)), F.lit(0))
+    most = overlap + F.least("x.left", "y.left")
+    return both.where((100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size"))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold: partial overlaps per range of the order, summed."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -276,6 +291,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     apart = F.col("x.component") != F.col("y.component")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & apart & once & _could_link(percent))
     rest = stored(rest.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct(), "other_pairs")
+    rest = stored(_promising(rest, able, percent), "promising_pairs")
     more = stored(_verified(rest, able, percent), "other_links")
     labels = components(links.union(more)) if more.take(1) else labels
 

@@ -35,7 +35,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 WIDEST = 64  # bytes of a word that is merged together with others
 NO_MERGE = np.int64(1) << 60
 LEXICON_SIZE = 30_000
-STRETCH = 4 << 20  # bytes of text whose words are handled together
+STRETCH = 3 << 19  # bytes of text whose words are handled together
 COUNT_LEAST = 4
 
 
@@ -248,9 +248,10 @@ class Encoder:
         table, classes = self._opened()
         if not len(data):
             return [b""] * (len(bounds) - 1)
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data)).astype(np.int32 if len(data) < 1 << 31 else np.int64)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        starts = characters[split_words(points, np.searchsorted(characters, bounds), classes)]
+        starts = characters[split_words(points, np.searchsorted(characters, bounds), classes)].astype(np.int64)
+        del points, characters
         ends = np.append(starts[1:], len(data))
         hashes = words.Spans(words.BYTE_VALUES[data]).hashes(starts, ends)
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
@@ -278,8 +279,13 @@ class Encoder:
         """Text of packed token ids, special tokens included; bytes that aren't UTF-8 become U+FFFD."""
         tokens = self.vocabulary.tokens
 
+        def text(packed: bytes | None) -> str | None:
+            if packed is None:
+                return None
+            return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+
         def run(column: pa.Array) -> pa.Array:
-            return pa.array([None if x is None else b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist())).decode("utf-8", "replace") for x in column.to_pylist()], pa.string())
+            return pa.array((text(x.as_py()) for x in column), pa.string())
 
         return F.arrow_udf(run, "string")(ids)
 

@@ -12,7 +12,6 @@ Ids are packed: 4 bytes each, little endian, as training loaders read them.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import tempfile
@@ -25,6 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_token
 from . import transducer, words
 
 # The tokenizer's own split into words; white space as Unicode defines it.
@@ -204,7 +204,7 @@ class Encoder:
         ids = [self.vocabulary.merge(w) for w in whole]
         self.ids = np.array([i for x in ids for i in x], np.uint32)
         self.bounds = np.cumsum([0, *map(len, ids)])
-        self.file = f"lexicon-{hashlib.sha256(table.tobytes()).hexdigest()[:24]}.npy"
+        self.file = f"lexicon-{new_token()}.npy"
         folder = tempfile.mkdtemp(prefix="lexicon-")  # read by addFile only, which serves it to the executors
         np.save(os.path.join(folder, self.file), table)
         spark.sparkContext.addFile(os.path.join(folder, self.file))

@@ -1,18 +1,16 @@
 """Positions and compact ids of rows, computed without one big task.
 
 ``row_number()`` over a window without ``partitionBy`` moves every row into a
-single task. Both helpers here number rows inside their partitions instead:
+single task. The helpers here number rows inside sorted partitions instead:
 the partitions are stored, counted (one small number per partition), and a
 row's number is the rows of all earlier partitions plus its index inside its
 own. Only the per-partition counts reach the driver.
 
 * ``global_rank``: position in a total order. Rows are range-partitioned and
   sorted by the order first, so the number is the true rank.
-* ``partition_ids``: unique, dense ids (0..n-1) over the partitioning the
-  rows already have (for example the hash partitioning left by a grouping),
-  with rows sorted by a key inside each partition so that the ids do not
-  depend on the order in which a task received its rows. No range sample and
-  no extra shuffle, for tables that need stable ids but not ranks.
+* ``ordered_ids``: the same number as a stable id of a stored table. It depends
+  on the rows alone, not on how they were partitioned, so tables built apart
+  from the same input agree.
 """
 
 from __future__ import annotations
@@ -86,8 +84,8 @@ def global_rank(
     return _number(tagged, rank_col, start)
 
 
-def partition_ids(df: DataFrame, order: list[Column], id_col: str, start: int = 0) -> DataFrame:
-    """Add ``id_col``: a unique id per row, dense from ``start``, stable for stored input.
+def ordered_ids(df: DataFrame, order: list[Column], id_col: str, start: int = 0) -> DataFrame:
+    """Add ``id_col``: each row's position in ``order``, dense from ``start``.
 
     ``order`` must be a total order. The tagged rows are written once to a
     fresh folder below the shared work folder and read back, which cuts the
@@ -95,7 +93,7 @@ def partition_ids(df: DataFrame, order: list[Column], id_col: str, start: int =
     """
     spark = df.sparkSession
     path = work_dir(spark, "staging", new_token())
-    _tag(df.sortWithinPartitions(*order)).write.mode("errorifexists").parquet(path)
+    _tag(df.repartitionByRange(*order).sortWithinPartitions(*order)).write.mode("errorifexists").parquet(path)
     return _number(spark.read.parquet(path), id_col, start)
 
 

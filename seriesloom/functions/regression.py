@@ -210,17 +210,36 @@ def fit_series(
             "_fry": F.expr("cast(_cry as double)"),
         }
     )
+    # Slopes by projection, not by the determinant of the moments: that cancels
+    # when the children are nearly equal. The parts of R and N that L explains
+    # are taken out twice, as the first pass leaves rounding errors behind.
+    def centred(col: str, total: str) -> F.Column:
+        return F.expr(f"transform({col}, x -> _n * cast(x as double) - cast({total} as double))")
+
+    def share(of: str) -> F.Column:
+        return F.expr(f"try_divide({_fprod(of, '_lz')}, _lz2)")
+
+    def without(of: str, slope: str) -> F.Column:
+        return F.expr(f"zip_with({of}, _lz, (x, l) -> x - {slope} * l)")
+
+    out = out.withColumns({"_lz": centred(l_col, "_sl"), "_rz": centred(r_col, "_sr"), "_yz": centred(n_col, "_sy")})
+    out = out.withColumn("_lz2", F.expr(_fprod("_lz", "_lz")))
+    out = out.withColumns({"_r_on_l": share("_rz"), "_y_on_l": share("_yz")})
+    out = out.withColumns({"_r1": without("_rz", "_r_on_l"), "_y1": without("_yz", "_y_on_l")})
+    out = out.withColumns({"_r_more": share("_r1"), "_y_more": share("_y1")})
+    out = out.withColumns({"_r2": without("_r1", "_r_more"), "_y2": without("_y1", "_y_more")})
+    out = out.withColumn("_slope_r", F.expr(f"try_divide({_fprod('_y2', '_r2')}, {_fprod('_r2', '_r2')})"))
     out = out.withColumns(
         {
             "coef_l": F.expr(
                 """case
-                    when full_rank then (_frr * _fly - _flr * _fry) / (_fll * _frr - _flr * _flr)
+                    when full_rank then _y_on_l + _y_more - coalesce(_slope_r, 0d) * (_r_on_l + _r_more)
                     when _fll + _frr > 0 then (_fll * _fly + _flr * _fry) / ((_fll + _frr) * (_fll + _frr))
                     else 0d end"""
             ),
             "coef_r": F.expr(
                 """case
-                    when full_rank then (_fll * _fry - _flr * _fly) / (_fll * _frr - _flr * _flr)
+                    when full_rank then coalesce(_slope_r, 0d)
                     when _fll + _frr > 0 then (_flr * _fly + _frr * _fry) / ((_fll + _frr) * (_fll + _frr))
                     else 0d end"""
             ),
@@ -264,8 +283,8 @@ def fit_series(
             "zscore_a": F.expr("case when _scored then transform(_ac, v -> v / _asd) end"),
             "r_squared": F.expr(
                 "case when _n_const then null"
-                " when (coef_l * _fly + coef_r * _fry) / _fyy = 0 then null"
-                " else (coef_l * _fly + coef_r * _fry) / _fyy end"
+                " when _a_const or _asd = 0 then null"
+                " else least(1d, _asd * _asd / _fyy) end"
             ),
         }
     )

@@ -9,7 +9,6 @@ jobs that follow the load reuse them instead of parsing the lines again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.fit import fit_ngrams
 from ..session import fingerprint, work_dir
@@ -30,9 +29,14 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gram_lines(spark, table_path(data_dir, "gram_lines"))
 
 
+# Part of every stored table's path. A change of what a table holds needs a new
+# version, or sessions would go on reading what earlier code has stored.
+TABLES_VERSION = 2
+
+
 def input_root(spark: SparkSession, data_dir: str, table: str = "gram_lines") -> str:
     """Work folder of everything derived from one input table."""
-    return work_dir(spark, "derived", f"{table}-{fingerprint(spark, table_path(data_dir, table))}")
+    return work_dir(spark, "derived", f"{table}-v{TABLES_VERSION}-{fingerprint(spark, table_path(data_dir, table))}")
 
 
 def corpus(spark: SparkSession, data_dir: str) -> Corpus:
@@ -72,10 +76,3 @@ def fit_table(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/fit/level1",
         lambda: fit_ngrams(corpus(spark, data_dir).data, START_YEAR, END_YEAR).select(*FIT_COLUMNS),
     )
-
-
-def thresholds_frame(spark: SparkSession) -> DataFrame:
-    """The 15 error thresholds 0.0, 0.1, .., 1.4 (a fixed, tiny table)."""
-    return spark.createDataFrame([(t,) for t in THRESHOLDS], "threshold double").withColumn(
-        "t_index", F.round(F.col("threshold") * 10).cast("int")
-    )

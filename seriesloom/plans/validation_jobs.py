@@ -15,7 +15,7 @@ from ..sources.store import write_and_read
 from .common import corpus, fit_table, input_root, lines
 from .level_jobs import level_tables
 
-TRIPLE_PATTERN = r"^[+-]?[0-9]+,[+-]?[0-9]+,[+-]?[0-9]+$"
+TRIPLE_PATTERN = r"^[+-]?[0-9]+,[+-]?[0-9]+,[+-]?[0-9]+\z"
 
 
 def line_problems(raw: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Every job that writes (corpus tables, final tables, CSV parts, stream state)
 writes below one root folder. That root is the cluster's shared checkpoint
 folder, read from the session: ``spark.checkpoint.dir`` in the Spark
 configuration, or the folder given to ``SparkContext.setCheckpointDir``. A
-session without either is refused, so that no job silently falls back to a
-machine-local folder.
+cluster session without either is refused; a local session, whose tasks all run
+on one machine, gets a new folder of that machine.
 """
 
 from __future__ import annotations
@@ -51,6 +51,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "serie
         .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.default.parallelism", str(shuffle_partitions))
+        .config("seriesloom.scan.partitions", str(cores))
     )
     for key, value in ENGINE_CONF.items():
         builder = builder.config(key, value)

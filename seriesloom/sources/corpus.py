@@ -2,8 +2,7 @@
 
 * array table: ``ngram_id, ngram, tokens, n_tokens, years, frequency,
   book_frequency`` - one row per n-gram of the chosen lines, years ascending,
-  each file sorted by ``ngram`` so that a point lookup reads at most one
-  row group per file.
+  sorted by ``ngram``.
 * token table: ``token, token_id, ngram_count``.
 * contains table: ``ngram_id, position, token_id`` - the inverted index with
   the true 0-based token position, stored sorted by (token_id, ngram_id) so
@@ -12,10 +11,9 @@
 * data table: ``ngram_id, ngram, frequency, book_frequency, stored_years`` -
   yearly counts as maps, for n-grams with at least one triple.
 
-Ids are dense numbers given inside the partitions of the grouping that made
-the rows, in key order within each partition (see ``functions.ranking``):
-compact and unique, with no global sort. Each table is stored once and read
-on every rerun, so its ids never change. Each table is created
+Ids are positions in text order (see ``functions.ranking``): compact, unique and
+the same for every load of the same lines. The array and token tables are sorted
+by text as a whole, so a lookup by text opens one file. Each table is created
 only if no complete copy exists, so a restarted load picks up where it
 stopped.
 """
@@ -27,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ranking import partition_ids
+from ..functions.ranking import ordered_ids
 from .gram_lines import corpus_rows, read_text_lines
 from .store import load_or_create
 
@@ -49,10 +47,7 @@ def build_array_table(lines: DataFrame) -> DataFrame:
         F.transform("triples", lambda t: t["frequency"]).alias("frequency"),
         F.transform("triples", lambda t: t["book_frequency"]).alias("book_frequency"),
     )
-    # The rows arrive hash-partitioned by n-gram and sorted by it (the choice
-    # of the latest line is a window by n-gram), so numbering them inside
-    # those partitions needs no further shuffle or sort.
-    ranked = partition_ids(rows, [F.col("ngram")], "ngram_id")
+    ranked = ordered_ids(rows, [F.col("ngram")], "ngram_id")
     return ranked.select(
         "ngram_id", "ngram", "tokens", "n_tokens", "years", "frequency", "book_frequency"
     )
@@ -65,7 +60,7 @@ def build_token_table(array: DataFrame) -> DataFrame:
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("ngram_count"))
     )
-    ranked = partition_ids(counts, [F.col("token")], "token_id")
+    ranked = ordered_ids(counts, [F.col("token")], "token_id")
     return ranked.select("token", "token_id", "ngram_count")
 
 

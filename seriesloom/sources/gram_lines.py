@@ -2,8 +2,8 @@
 
 A line is ``tokens TAB year,frequency,book_frequency TAB ...``. The same
 n-gram can be delivered several times (re-deliveries, late corrections); per
-n-gram only the line that landed last counts, ties broken by the larger
-``line_id``.
+n-gram only the line that landed last counts, ties broken by the place in the
+file where that is known, else by the larger ``line_id``.
 
 Parsing is pure column expressions (split, filter, transform, array_sort), so
 it runs inside the scan stage without Python. The choice of the winning line
@@ -26,8 +26,6 @@ from ..functions.text import (
     token_field,
 )
 
-TRIPLE_TYPE = "array<struct<year:int,frequency:bigint,book_frequency:bigint>>"
-
 
 def read_gram_lines(spark: SparkSession, path: str) -> DataFrame:
     """The delivered-lines table (line_id, shard, n_order, file_name, landed_at, line)."""
@@ -40,11 +38,9 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     ``paths`` may be files, directories or globs such as ``root/[0-9]*`` (one
     directory per n-gram order). ``landed_at`` is the file's modification
     time, ``n_order`` the number in the parent directory's name, and
-    ``line_id`` grows with the position inside a file split, so a later copy
-    of a line in the same gzip file (never split) wins. A plain file larger
-    than ``spark.sql.files.maxPartitionBytes`` is read in several splits with
-    no order between them; deliver re-sent lines in a later file instead,
-    which then wins by its landing time. One gzip file is one task.
+    ``place`` (file, start of the split, position in it) orders lines that landed
+    together, so the last copy of a line in a file wins, however the file is
+    split. One gzip file is one task.
     """
     raw = spark.read.text(paths)
     return raw.select(
@@ -56,6 +52,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("line"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
     )
 
 
@@ -120,7 +117,8 @@ def latest_per_ngram(tokenized: DataFrame) -> DataFrame:
 
     Lines without tokens are dropped first.
     """
-    order = Window.partitionBy("ngram").orderBy(F.col("landed_at").desc(), F.col("line_id").desc())
+    last = ["landed_at", "place", "line_id"] if "place" in tokenized.columns else ["landed_at", "line_id"]
+    order = Window.partitionBy("ngram").orderBy(*[F.col(c).desc() for c in last])
     return (
         tokenized.where(F.col("n_tokens") > 0)
         .withColumn("_pick", F.row_number().over(order))
@@ -136,7 +134,8 @@ def corpus_rows(lines: DataFrame) -> DataFrame:
     (array of year, frequency, book_frequency; years ascending and unique).
     Triples are parsed only for winning lines.
     """
-    chosen = latest_per_ngram(with_tokens(spread(lines.select("line_id", "landed_at", "line"))))
+    columns = [c for c in ("line_id", "landed_at", "line", "place") if c in lines.columns]
+    chosen = latest_per_ngram(with_tokens(spread(lines.select(*columns))))
     sorted_triples = chosen.withColumn("_sorted", parse_triples(F.col("body")))
     return sorted_triples.select(
         "ngram",
@@ -146,34 +145,3 @@ def corpus_rows(lines: DataFrame) -> DataFrame:
         "landed_at",
         dedup_years(F.col("_sorted")).alias("triples"),
     )
-
-
-def sparse_rows(corpus: DataFrame) -> DataFrame:
-    """One row per n-gram and stored year (the parsed-lines relation)."""
-    return corpus.select(
-        "ngram", "tokens", F.inline("triples")
-    ).select("ngram", "tokens", "year", "frequency", "book_frequency")
-
-
-def frequency_map(triples: Column, field: str = "frequency") -> Column:
-    """Map year -> value of one field of the triples (NULL values kept)."""
-    return F.map_from_entries(F.transform(triples, lambda t: F.struct(t["year"], t[field])))
-
-
-def total_of(triples: Column) -> Column:
-    """Sum of frequency over all stored years, NULL counting nothing."""
-    return F.aggregate(
-        triples, F.lit(0).cast("bigint"), lambda acc, t: acc + F.coalesce(t["frequency"], F.lit(0))
-    )
-
-
-def window_total_of(triples: Column, start_year: int, end_year: int) -> Column:
-    """Sum of frequency over stored years inside [start_year, end_year]."""
-    return F.aggregate(
-        triples,
-        F.lit(0).cast("bigint"),
-        lambda acc, t: acc
-        + F.when(
-            t["year"].between(start_year, end_year), F.coalesce(t["frequency"], F.lit(0))
-        ).otherwise(F.lit(0)),
-    )

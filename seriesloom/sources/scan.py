@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SCAN_PARTITIONS_CONF = "seriesloom.scan.partitions"
+
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan of few partitions (one small file) over all cores.
+    """Deal the scanned rows out to the number of partitions that the session asks for.
 
-    Row-wise parsing and tokenising are CPU-bound; a file with a single row
-    group is read by one task. A large input already arrives in many splits
-    and is left as it is, so this never adds a shuffle at scale.
+    Parsing is bound by CPU, and a file with one row group is read by one task.
+    Sessions for trials on small files set ``seriesloom.scan.partitions``. By
+    default it isn't set, and rows stay where they were read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(wanted)) if wanted else df

@@ -12,6 +12,7 @@ Ids are packed: 4 bytes each, little endian, as training loaders read them.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import tempfile
@@ -71,14 +72,28 @@ class Vocabulary:
 
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Token ids of one word: join the pair of lowest rank, leftmost first, until none is left."""
-        ids, merges = [self.byte_ids[b] for b in word], self.merges
-        while len(ids) > 1:
-            found = [(merges[pair][0], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-            if not found:
-                break
-            i = min(found)[1]
-            ids[i : i + 2] = [merges[ids[i], ids[i + 1]][1]]
-        return tuple(ids)
+        ids: list[int | None] = [self.byte_ids[b] for b in word]
+        following, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        queue: list[tuple[int, int, int, int]] = []  # rank, place, and the two ids as they were
+
+        def offer(i: int) -> None:
+            if i >= 0 and following[i] < len(ids) and (found := self.merges.get((ids[i], ids[following[i]]))):
+                heapq.heappush(queue, (found[0], i, ids[i], ids[following[i]]))
+
+        for i in range(len(ids)):
+            offer(i)
+        while queue:
+            _, i, left, right = heapq.heappop(queue)
+            j = following[i]
+            if ids[i] != left or j >= len(ids) or ids[j] != right:
+                continue  # one of the two has been merged since
+            ids[i], ids[j] = self.merges[left, right][1], None
+            following[i] = following[j]
+            if following[i] < len(ids):
+                before[following[i]] = i
+            offer(i)
+            offer(before[i])
+        return tuple(x for x in ids if x is not None)
 
     def _results(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 20 | right

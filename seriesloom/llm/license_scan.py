@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .scratch import stored
+
 # Phrase and label. Each place where the words stand consecutively counts.
 PHRASES = [
     ("gnu general public license", "gpl"),
@@ -75,7 +77,7 @@ def find_licenses(texts: DataFrame) -> DataFrame:
     pairs = pairs.select("key", "at", F.col("pair.word").alias("word"), F.col("pair.next").alias("next"), F.xxhash64("pair.word", "pair.next").alias("hash"))
     votes = pairs.join(F.broadcast(_templates(spark)), "hash").where("word = first and next = second")
     votes = votes.select("key", "text", "label", "is_phrase", "length", "place", (F.col("at") - F.col("place")).cast("bigint").alias("diagonal"))
-    diagonals = votes.groupBy("key", "text", "label", "is_phrase", "length", "diagonal").agg(F.collect_set("place").alias("places"))
+    diagonals = stored(votes.groupBy("key", "text", "label", "is_phrase", "length", "diagonal").agg(F.collect_set("place").alias("places")), "diagonals")
 
     exact = diagonals.where("is_phrase and size(places) = length")
     bases = exact.groupBy("key").agg(

@@ -39,10 +39,18 @@ CONSTANT_TOL = 1e-20
 
 
 def dense_array(map_col: str, start_year: int, end_year: int) -> F.Column:
-    """Zero-filled yearly array from a year -> count map (absent or NULL is 0)."""
-    return F.expr(
-        f"transform(sequence({start_year}, {end_year}), y -> coalesce({map_col}[y], cast(0 as bigint)))"
-    )
+    """Zero-filled yearly array from a year -> count map (absent or NULL is 0).
+
+    Each stored count is followed by the zeros up to the next stored year, so the
+    work grows with the years and not with years times entries. The one-element
+    arrays bind a value once for the lambdas that use it.
+    """
+    stored = f"sort_array(filter(map_entries({map_col}), e -> e.key between {start_year} and {end_year}))"
+    zeros = "array_repeat(cast(0 as bigint), {})".format
+    gap = zeros(f"coalesce(get(s, i + 1).key, {end_year + 1}) - x.key - 1")
+    filled = f"transform(s, (x, i) -> concat(array(coalesce(x.value, cast(0 as bigint))), {gap}))"
+    series = f"flatten(concat(array({zeros(f's[0].key - {start_year}')}), {filled}))"
+    return F.expr(f"transform(array({stored}), s -> if(size(s) > 0, {series}, {zeros(end_year - start_year + 1)}))[0]")
 
 
 def window_map(map_col: str, start_year: int, end_year: int) -> F.Column:

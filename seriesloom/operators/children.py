@@ -84,3 +84,34 @@ def orphans(ngrams: DataFrame) -> DataFrame:
         .where(F.col("left_missing") | F.col("right_missing"))
         .select("ngram", "left_child", "right_child", "left_missing", "right_missing")
     )
+
+
+def token_id_lists(contains: DataFrame) -> DataFrame:
+    """Each n-gram's token ids by position, repeated tokens included."""
+    placed = contains.groupBy("ngram_id").agg(F.sort_array(F.collect_list(F.struct("position", "token_id"))).alias("placed"))
+    return placed.select("ngram_id", F.col("placed.token_id").alias("token_ids"))
+
+
+def child_table_by_ids(contains: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """N-grams whose two children both exist, linked on token ids.
+
+    ``contains``: ngram_id, position, token_id. ``ngrams``: ngram_id and ngram
+    of the n-grams that take part.
+    """
+    known = token_id_lists(contains).join(ngrams.select("ngram_id", "ngram"), "ngram_id")
+
+    def children(side: str) -> DataFrame:
+        return known.select(
+            F.col("token_ids").alias(f"{side}_ids"),
+            F.col("ngram_id").alias(f"{side}_child_id"),
+            F.col("ngram").alias(f"{side}_child"),
+        )
+
+    fewer = F.size("token_ids") - 1
+    parents = known.where(fewer >= 1).select(
+        "*",
+        F.slice("token_ids", F.lit(1), fewer).alias("left_ids"),
+        F.slice("token_ids", F.lit(2), fewer).alias("right_ids"),
+    )
+    linked = parents.join(children("left"), "left_ids").join(children("right"), "right_ids")
+    return linked.select("ngram_id", "left_child_id", "right_child_id", "token_ids", "ngram", "left_child", "right_child")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.ranking import global_rank, row_at
 from ..functions.regression import dense_array
 from ..operators.fit import map_total
-from ..sources.store import write_and_read
+from ..sources.store import write_and_read, write_attempt
 from .common import END_YEAR, START_YEAR, corpus, input_root
 
 
@@ -121,8 +121,74 @@ def ngram_by_ordinal(spark: SparkSession, data_dir: str, r: int = 1000) -> DataF
     )
 
 
-def corpus_bucketed_write(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
-    """Sparse rows written partitioned by a hash bucket of the n-gram text."""
+def most_frequent_id(spark: SparkSession, data_dir: str) -> int | None:
+    """The id of the n-gram with the largest total (ties by text)."""
+    totals = corpus(spark, data_dir).data.select("ngram_id", "ngram", map_total("frequency").alias("total"))
+    first = totals.orderBy(F.col("total").desc(), "ngram").select("ngram_id").first()
+    return first["ngram_id"] if first else None
+
+
+def ngram_by_id(spark: SparkSession, data_dir: str, ngram_id: int | None) -> DataFrame:
+    """Text and yearly counts of the n-gram with this id, or no row.
+
+    The stored table is in id order, so Parquet skips all but one row group.
+    """
+    data = corpus(spark, data_dir).data.select("ngram_id", "ngram", "frequency", "book_frequency")
+    return data.where(F.col("ngram_id") == F.lit(ngram_id).cast("bigint"))
+
+
+def most_frequent_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent n-gram, fetched by its id."""
+    return ngram_by_id(spark, data_dir, most_frequent_id(spark, data_dir))
+
+
+def yearly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each n-gram's share of all n-grams with as many tokens, per stored year.
+
+    The totals are one row per year and token count. They are summed before they
+    are joined, so a year with very many n-grams is never one task's work.
+    """
+    counts = (
+        corpus(spark, data_dir)
+        .array.select("ngram", "n_tokens", F.inline(F.arrays_zip("years", "frequency")))
+        .where(F.col("frequency").isNotNull())
+        .withColumnRenamed("years", "year")
+    )
+    totals = counts.groupBy("year", "n_tokens").agg(F.sum("frequency").alias("year_total"))
+    return counts.join(totals, ["year", "n_tokens"]).select(
+        "ngram", "year", "n_tokens", "frequency", "year_total", F.try_divide("frequency", "year_total").alias("share")
+    )
+
+
+def corpus_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as clean text lines, each n-gram's text rebuilt from its token ids.
+
+    Writes text files below the work folder, one folder per token count, and
+    returns the lines with their n-grams.
+    """
+    stored = corpus(spark, data_dir)
+    words = stored.contains.join(stored.tokens.select("token_id", "token"), "token_id")
+    placed = words.groupBy("ngram_id").agg(F.sort_array(F.collect_list(F.struct("position", "token"))).alias("placed"))
+    texts = placed.select("ngram_id", F.array_join("placed.token", " ").alias("ngram"))
+    triples = F.transform(
+        F.arrays_zip("years", "frequency", "book_frequency"),
+        lambda t: F.concat_ws(
+            ",", t["years"].cast("string"), *[F.coalesce(t[c].cast("string"), F.lit("")) for c in ("frequency", "book_frequency")]
+        ),
+    )
+    lines = stored.array.select("ngram_id", "n_tokens", triples.alias("triples")).join(texts, "ngram_id")
+    lines = lines.select("ngram", "n_tokens", F.array_join(F.concat(F.array("ngram"), "triples"), "\t").alias("line"))
+    root = f"{input_root(spark, data_dir)}/text_export"
+    lines = write_and_read(spark, lines, f"{root}/rows")
+    write_attempt(lines.select("n_tokens", "line"), f"{root}/lines", fmt="text", partition_by=["n_tokens"])
+    return lines
+
+
+def corpus_bucketed_write(spark: SparkSession, data_dir: str, buckets: int = 64, writers: int = 32) -> DataFrame:
+    """Sparse rows written partitioned by a hash bucket of the n-gram text.
+
+    Up to ``writers`` tasks share a bucket, each with its own n-grams.
+    """
     rows = parsed_lines(spark, data_dir).select(
         "ngram",
         "year",
@@ -131,7 +197,8 @@ def corpus_bucketed_write(spark: SparkSession, data_dir: str, buckets: int = 64)
     )
     out = f"{input_root(spark, data_dir)}/bucketed_k{buckets}"
     # Cluster rows by bucket first: each task then writes few bucket folders.
-    return write_and_read(spark, rows.repartition("bucket"), out, partition_by=["bucket"])
+    writer = F.pmod(F.hash("ngram"), F.lit(writers))
+    return write_and_read(spark, rows.repartition("bucket", writer), out, partition_by=["bucket"])
 
 
 def sample_by_hash(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ranking import global_rank
 from ..operators import children as ch
-from ..operators.fit import map_total, model_inputs
+from ..operators.fit import fit_ngrams, map_total, model_inputs
 from ..operators.pandas_fit import ols_by_numpy
 from ..sources.store import write_and_read
 from .common import END_YEAR, START_YEAR, corpus, fit_table, input_root
@@ -26,6 +26,12 @@ def child_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.child_table(corpus(spark, data_dir).data)
 
 
+def child_table_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same links found on token ids, with the ids of all three n-grams."""
+    stored = corpus(spark, data_dir)
+    return ch.child_table_by_ids(stored.contains, stored.data)
+
+
 def orphan_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """N-grams of two or more tokens with a missing child, and which one."""
     return ch.orphans(corpus(spark, data_dir).data)
@@ -77,15 +83,33 @@ def approx_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _zscores(arr: str, constant: str) -> F.Column:
-    mean = f"(aggregate({arr}, 0d, (a, v) -> a + v) / size({arr}))"
-    sd = f"sqrt(aggregate({arr}, 0d, (a, v) -> a + (v - {mean}) * (v - {mean})) / size({arr}))"
-    return F.expr(
-        f"case when {constant} then array_repeat(cast(null as double), size({arr}))"
-        f" else transform({arr}, v -> (v - {mean}) / {sd}) end"
+def approx_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per n-gram and year: the coefficients and what each child adds to the fitted count.
+
+    The intercept counts with the left child, so approx = l_multi + r_multi.
+    """
+    coefficients = fit_table(spark, data_dir).select("ngram", "coef_l", "coef_r", "ic")
+    series = model_inputs(corpus(spark, data_dir).data, START_YEAR, END_YEAR)
+    rows = series.join(coefficients, "ngram").select(
+        "ngram", "coef_l", "coef_r", "ic", F.inline(_years_zip("frequency_n", "frequency_l", "frequency_r"))
+    )
+    parts = rows.withColumn("l_multi", F.col("frequency_l") * F.col("coef_l") + F.col("ic")).withColumn(
+        "r_multi", F.col("frequency_r") * F.col("coef_r")
+    )
+    return parts.select(
+        "ngram", "year", "frequency_n", "coef_l", "coef_r", "ic", "l_multi", "r_multi",
+        (F.col("l_multi") + F.col("r_multi")).alias("approx"),
     )
 
 
+def _zscores(arr: str, constant: str) -> F.Column:
+    # One-element arrays bind the mean m and the deviation s once per series.
+    mean = f"aggregate({arr}, 0d, (a, v) -> a + v) / size({arr})"
+    sd = f"sqrt(aggregate({arr}, 0d, (a, v) -> a + (v - m) * (v - m)) / size({arr}))"
+    scored = f"transform(array({mean}), m -> transform(array({sd}), s -> transform({arr}, v -> (v - m) / s))[0])[0]"
+    return F.expr(f"case when {constant} then array_repeat(cast(null as double), size({arr})) else {scored} end")
+
+
 def zscore_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of the original and fitted series per n-gram and year.
 
@@ -110,8 +134,11 @@ def rmse_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse_closed_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error from the explained share alone: sqrt(2 (1 - sqrt(R^2)))."""
-    return fit_table(spark, data_dir).select(
+    """Error from the explained share alone: sqrt(2 (1 - sqrt(R^2))).
+
+    Only the slopes and the explained share are computed, no z-scored series.
+    """
+    return fit_ngrams(corpus(spark, data_dir).data, START_YEAR, END_YEAR).select(
         "ngram",
         "r_squared",
         F.expr("sqrt(greatest(0d, 2 * (1 - sqrt(r_squared))))").alias("rmse"),

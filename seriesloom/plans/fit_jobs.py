@@ -141,7 +141,7 @@ def rmse_closed_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_ngrams(corpus(spark, data_dir).data, START_YEAR, END_YEAR).select(
         "ngram",
         "r_squared",
-        F.expr("sqrt(greatest(0d, 2 * (1 - sqrt(r_squared))))").alias("rmse"),
+        F.expr("if(r_squared is not null, sqrt(greatest(0d, 2 * (1 - sqrt(r_squared)))), null)").alias("rmse"),
     )
 
 

@@ -229,7 +229,7 @@ RMSE_EXPLICIT_SQL = _FIT_WITH + "SELECT ngram, rmse FROM final"
 
 RMSE_CLOSED_FORM_SQL = (
     _FIT_WITH
-    + "SELECT ngram, r_squared, sqrt(greatest(0, 2 * (1 - sqrt(r_squared)))) AS rmse FROM final"
+    + "SELECT ngram, r_squared, CASE WHEN r_squared IS NOT NULL THEN sqrt(greatest(0, 2 * (1 - sqrt(r_squared)))) END AS rmse FROM final"
 )
 
 APPROX_SERIES_SQL = _FIT_WITH + "SELECT ngram, year, frequency_n, approx FROM fitted"

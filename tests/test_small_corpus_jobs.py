@@ -23,11 +23,11 @@ def counts_of(gram: str) -> dict[int, int]:
 
 @pytest.fixture(scope="module")
 def grams() -> dict[str, dict[int, int]]:
-    """1- to 5-grams whose children all exist, one orphan and one n-gram without counts."""
+    """1- to 5-grams whose children all exist, an orphan, one without counts and one that is always 0."""
     found = list(WORDS)
     for size in range(2, 6):
         found += [" ".join(WORDS[(start + step * i) % 3] for i in range(size)) for start in range(3) for step in range(3)]
-    return {g: counts_of(g) for g in [*found, "ta missing"]} | {"empty": {}}
+    return {g: counts_of(g) for g in [*found, "ta missing"]} | {"empty": {}, "ta ta ta": {1950: 0}}
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,8 @@ def test_yearly_share(spark, small, grams):
     for (g, y), (total, share) in found.items():
         if g != "gap":
             n = len(g.split(" "))
-            assert total == totals[y, n] and share == pytest.approx(grams[g][y] / total)
+            assert total == totals[y, n]
+            assert share == (pytest.approx(grams[g][y] / total) if total else None)
 
 
 def test_text_export_reads_back(spark, small, grams):
@@ -101,6 +102,7 @@ def test_fit_in_row_form_and_closed_error(spark, small):
         assert r.approx == pytest.approx(r.l_multi + r.r_multi)
     explicit = {r.ngram: r.rmse for r in fit_jobs.rmse_explicit(spark, small).collect()}
     closed = {r.ngram: r.rmse for r in fit_jobs.rmse_closed_form(spark, small).collect()}
+    assert closed.pop("ta ta ta") is explicit.pop("ta ta ta") is None
     assert closed == pytest.approx(explicit, abs=1e-6)
 
 

@@ -114,11 +114,13 @@ def rarest_ngrams(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
 
 
 def ngram_by_ordinal(spark: SparkSession, data_dir: str, r: int = 1000) -> DataFrame:
-    """The n-gram at 0-based position ``r`` in binary text order, with its map."""
-    data = corpus(spark, data_dir).data.select("ngram", "frequency")
-    return row_at(data, [F.col("ngram")], r).select(
-        F.col("_ordinal").alias("ordinal"), "ngram", "frequency"
-    )
+    """The n-gram at 0-based position ``r`` in binary text order, with its map.
+
+    Ids are in text order, so only they are ranked; one series is fetched by id.
+    """
+    found = row_at(corpus(spark, data_dir).data.select("ngram_id"), [F.col("ngram_id")], r).first()
+    one = ngram_by_id(spark, data_dir, found["ngram_id"] if found else None)
+    return one.select(F.lit(r).cast("bigint").alias("ordinal"), "ngram", "frequency")
 
 
 def most_frequent_id(spark: SparkSession, data_dir: str) -> int | None:

@@ -35,7 +35,11 @@ def line_problems(raw: DataFrame) -> DataFrame:
         .groupBy("ngram")
         .agg(F.max(F.struct("landed_at", "line_id")).alias("_win"))
     )
-    flagged = tok.join(winners, "ngram", "left").withColumn(
+    # Blank lines have no n-gram. Each gets a key of its own (no n-gram holds a
+    # TAB), so that they don't all meet in one task.
+    key = F.when(F.col("n_tokens") > 0, F.col("ngram")).otherwise(F.concat(F.lit("\t"), F.col("line_id").cast("string")))
+    keyed = tok.withColumn("_key", key)
+    flagged = keyed.join(winners.withColumnRenamed("ngram", "_key"), "_key", "left").withColumn(
         "_superseded",
         (F.col("n_tokens") > 0) & (F.struct("landed_at", "line_id") != F.col("_win")),
     )

@@ -140,3 +140,10 @@ def test_buckets_hold_whole_ngrams(spark, small, grams):
         buckets[r.ngram].add(r.bucket)
     assert all(len(b) == 1 for b in buckets.values())
     assert sorted((r.ngram, r.year, r.frequency) for r in rows if r.ngram != "gap") == sorted((g, y, n) for g, c in grams.items() for y, n in c.items())
+
+
+def test_ngram_at_a_position(spark, small, grams):
+    stored = sorted([g for g in grams if grams[g]] + ["gap"])
+    for r in (0, 7, len(stored) - 1):
+        assert [(x.ordinal, x.ngram) for x in corpus_jobs.ngram_by_ordinal(spark, small, r).collect()] == [(r, stored[r])]
+    assert corpus_jobs.ngram_by_ordinal(spark, small, len(stored)).count() == 0

@@ -141,7 +141,12 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model
     chosen = np.array([x.feature for x in chosen.select("feature").collect()], np.int64)
 
     def only_chosen(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else np.intersect1d(np.array(x, np.int64), chosen) for x in column.to_pylist()], pa.list_(pa.int64()))
+        values = np.asarray(column.flatten())
+        known = np.isin(values, chosen)
+        before = np.concatenate(([0], np.cumsum(known)))  # chosen features before each value
+        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        offsets = pa.array(before[np.concatenate(([0], ends)).astype(np.int64)], pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(values[known], pa.int64()), mask=column.is_null())
 
     keep = F.arrow_udf(only_chosen, "array<bigint>")
     rows = sample.select("toxic", keep("features").alias("features"), keep("twin").alias("twin")).collect()

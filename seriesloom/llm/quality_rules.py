@@ -1,15 +1,16 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 A rule rejects a text when one of its rates (symbols per word, share of repeated
-lines, ...) is above a cutoff. Nobody sets the cutoffs by hand: per stratum and
-rule they are tested on labelled good documents, from the loosest cutoff to the
-strictest, with an exact binomial test of "this cutoff rejects more than the
-allowed share of good documents". Testing stops at the first cutoff that doesn't
-pass; the one before stands. The allowed share is divided among the rules, and
-the error level among rules and strata (Bonferroni; the fixed order within a
-rule needs no further correction). So with probability ``1 - error`` no stratum
-loses more than ``allowed`` of its good documents to these rules. A rule without
-a certified cutoff, for instance for want of labels, rejects nothing.
+lines, ...) is above a cutoff. Nobody sets the cutoffs by hand: per stratum they
+are tested on labelled good documents, all rules together. ``STEPS`` tightens the
+rules in turn, from the loosest cutoffs to the strictest; after each step an exact
+binomial test asks whether the rules as they stand, taken together, reject more
+than the allowed share of good documents. Testing stops at the first step that
+doesn't pass; the cutoffs before it stand. Only the error level is divided, among
+the strata (Bonferroni; the fixed order of the steps needs no further correction).
+So with probability ``1 - error`` no stratum loses more than ``allowed`` of its good
+documents to these rules, and some 220 labelled ones are enough for cutoffs in each
+of four strata. A stratum with too few labels to test any step has no cutoffs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,22 @@ from .scratch import stored
 from .text_stats import text_stats
 
 CUTOFFS = [3.0, 2.0, 1.5, 1.0, 0.8, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05]
+RATES = {
+    "symbols": ("n_symbols", "n_words"),
+    "marks": ("n_marks", "n_words"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "repeated_words": ("n_repeat_words", "n_words"),
+    "twin_words": ("n_twins", "n_words"),
+    "capitals": ("n_upper", "n_letters"),
+}
+
+# Ordinary prose has a mark every few words, and headings or refrains that come again.
+# The cutoffs of these rates are tightened later than equal ones of other rates, so
+# that they don't end the testing while the other rules are still loose.
+USUAL = {"marks": 5, "repeated_lines": 5, "repeated_words": 3}
+
+# Rule and new cutoff of each step.
+STEPS = sorted(((name, cutoff) for name in RATES for cutoff in CUTOFFS), key=lambda step: -step[1] / USUAL.get(step[0], 1))
 
 
 def _rate(part: str, whole: str) -> Column:
@@ -32,14 +49,7 @@ def _rate(part: str, whole: str) -> Column:
 
 
 def rates() -> dict[str, Column]:
-    return {
-        "symbols": _rate("n_symbols", "n_words"),
-        "marks": _rate("n_marks", "n_words"),
-        "repeated_lines": _rate("n_dup_lines", "n_lines"),
-        "repeated_words": _rate("n_repeat_words", "n_words"),
-        "twin_words": _rate("n_twins", "n_words"),
-        "capitals": _rate("n_upper", "n_letters"),
-    }
+    return {name: _rate(part, whole) for name, (part, whole) in RATES.items()}
 
 
 def base_failed() -> Column:
@@ -64,19 +74,17 @@ def rejects_few(k: int, n: int, share: float, error: float) -> bool:
 
 
 def _certify(share: float, error: float):
-    names = list(rates())
+    names = list(RATES)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
             for row in frame.to_dict("records"):
-                certified = {"stratum": row["stratum"]}
-                for name in names:
-                    certified[name] = None
-                    for i, cutoff in enumerate(CUTOFFS):
-                        if not rejects_few(row[f"{name}_{i}"], row["n"], share / len(names), error / len(names) / row["strata"]):
-                            break
-                        certified[name] = cutoff
+                certified = {"stratum": row["stratum"]} | dict.fromkeys(names)
+                for i, (name, cutoff) in enumerate(STEPS):
+                    if not rejects_few(row[f"step_{i}"], row["n"], share, error / row["strata"]):
+                        break
+                    certified[name] = cutoff
                 out.append(certified)
             yield pd.DataFrame(out, columns=["stratum", *names]).astype(dict.fromkeys(names, float))
 
@@ -92,10 +100,12 @@ def certified_cutoffs(rated: DataFrame, labels: DataFrame, allowed: float, error
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     held = rated.where(~base_failed()).join(good, "doc_id", "left_semi")
-    above = [F.count_if(rate > c).alias(f"{name}_{i}") for name, rate in rates().items() for i, c in enumerate(CUTOFFS)]
-    counts = held.groupBy("stratum").agg(F.count("*").alias("n"), *above)
+    rate = rates()
+    first = F.coalesce(*[F.when(rate[name] > cutoff, i) for i, (name, cutoff) in enumerate(STEPS)])
+    rejected = [F.count_if(F.col("first") <= i).alias(f"step_{i}") for i in range(len(STEPS))]
+    counts = held.select("stratum", first.alias("first")).groupBy("stratum").agg(F.count("*").alias("n"), *rejected)
     counts = counts.crossJoin(held.agg(F.count_distinct(F.coalesce("stratum", F.lit(""))).alias("strata")))
-    return counts.mapInPandas(_certify(allowed, error), "stratum string, " + ", ".join(f"{name} double" for name in rates()))
+    return counts.mapInPandas(_certify(allowed, error), "stratum string, " + ", ".join(f"{name} double" for name in RATES))
 
 
 def judged(rated: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -94,6 +94,18 @@ def test_certified_cutoffs_spare_good_documents(spark):
     assert len(kept) >= 0.95 * 3000
 
 
+def test_a_language_with_few_labels_has_cutoffs(spark):
+    """Made-up texts: 400 labelled good ones in each of two languages."""
+    rng = np.random.default_rng(6)
+    clean = [(i, passage(rng, 60), ["en", "fr"][i % 2]) for i in range(800)]
+    junk = [(800 + i, " ".join(f"{w}###" for w in passage(rng, 60).split()), ["en", "fr"][i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(clean + junk, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 800)) for i in range(840)], "doc_id bigint, quality int")
+    kept = {r.doc_id for r in quality_rules.keep_good(docs, labels).collect()}
+    assert not kept & set(range(800, 840))
+    assert len(kept) >= 0.98 * 800
+
+
 def test_mix_reaches_its_targets(docs, rows, spark):
     report = mixing.mix_report(docs.dropDuplicates(["doc_id"])).collect()
     total = sum(r.size for r in report)

@@ -4,7 +4,7 @@ Two conversations about the same request begin alike. Their longest common run
 of first turns is the prompt and is written once; what follows is the chosen and
 the rejected completion. Output is one row per turn, so that a conversation of
 any length stays spread over tasks; a writer joins a pair's segments in order of
-``part`` and ``turn``. Only the assistant's turns in the completions are trained on.
+``part``, ``turn`` (nulls last) and ``text``. Only the assistant's turns in the completions are trained on.
 """
 
 from __future__ import annotations
@@ -16,30 +16,31 @@ OPEN, MIDDLE, CLOSE = "<|im_start|>", "\n", "<|im_end|>\n"
 
 
 def _turns(side: DataFrame, name: str) -> DataFrame:
-    """One row per pair and turn; of rows that repeat a turn, the smallest stands."""
-    clean = side.where("pair_id is not null and turn is not null")
-    said = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return clean.groupBy("pair_id", "turn").agg(F.min(said).alias(name))
+    """The rows of one side, with a column for each side that says whether the row is of it."""
+    said = [F.coalesce(x, F.lit("")).alias(x) for x in ("role", "text")]
+    return side.select("pair_id", "turn", *said, *[F.lit(name == x).alias(x) for x in ("chosen", "rejected")])
 
 
 def preference_segments(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """pair_id, part (prompt, chosen or rejected), turn, text and trained.
 
     Both inputs have pair_id, turn, role and text. A null role or text is an
-    empty one; rows without pair_id or turn are left out. A pair with only one
-    side has no common turns: all of it is that side's completion. Two equal
-    conversations are all prompt.
+    empty one. Of equal rows one stands; different texts of one turn are all
+    kept, in order of ``text``. Turns without a number come last, and rows without
+    pair_id are a pair of their own. A pair with only one side has no common
+    turns: all of it is that side's completion. Two equal conversations are all
+    prompt.
     """
-    both = _turns(chosen, "chosen").join(_turns(rejected, "rejected"), ["pair_id", "turn"], "full")
-    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    split = both.groupBy("pair_id").agg(F.min(F.when(differs, F.col("turn"))).alias("split"))
-    known = both.join(split, "pair_id")
-    common = F.col("split").isNull() | (F.col("turn") < F.col("split"))
-    segment = lambda part, said: F.struct(F.lit(part).alias("part"), F.col(said).alias("said"))
-    parts = F.when(common, F.array(segment("prompt", "chosen"))).otherwise(F.array(segment("chosen", "chosen"), segment("rejected", "rejected")))
-    rows = known.select("pair_id", "turn", F.inline(parts)).where("said is not null")
-    return rows.select(
+    rows = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
+    said = rows.groupBy("pair_id", "turn", "role", "text").agg(F.max("chosen").alias("chosen"), F.max("rejected").alias("rejected"))
+    differs = ~(F.col("chosen") & F.col("rejected"))
+    split = said.groupBy(F.col("pair_id").alias("_pair")).agg(F.min(F.when(differs, F.col("turn"))).alias("split"), F.max(differs).alias("differ"))
+    known = said.join(split, F.col("pair_id").eqNullSafe(F.col("_pair")))
+    common = ~F.col("differ") | F.coalesce(F.col("turn") < F.col("split"), F.col("turn").isNotNull() & F.col("split").isNull())
+    sides = F.array(*[F.when(F.col(x), F.lit(x)) for x in ("chosen", "rejected")])
+    segments = known.select("pair_id", F.explode(F.when(common, F.array(F.lit("prompt"))).otherwise(sides)).alias("part"), "turn", "role", "text")
+    return segments.where("part is not null").select(
         "pair_id", "part", "turn",
-        F.concat(F.lit(OPEN), "said.role", F.lit(MIDDLE), "said.text", F.lit(CLOSE)).alias("text"),
-        ((F.col("part") != "prompt") & (F.col("said.role") == "assistant")).alias("trained"),
+        F.concat(F.lit(OPEN), "role", F.lit(MIDDLE), "text", F.lit(CLOSE)).alias("text"),
+        ((F.col("part") != "prompt") & (F.col("role") == "assistant")).alias("trained"),
     )

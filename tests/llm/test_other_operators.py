@@ -42,3 +42,17 @@ def test_preference_pairs_share_their_prompt(spark):
         (1, "prompt", 0, False), (1, "chosen", 1, True), (1, "rejected", 1, True), (1, "rejected", 2, False), (2, "prompt", 0, False), (3, "chosen", 0, False),
     }
     assert found.count() == 6
+
+
+def test_preference_pairs_keep_every_text(spark):
+    """Made-up chat turns: a repeated turn, turns without a number and rows without a pair."""
+    schema = "pair_id bigint, turn bigint, role string, text string"
+    both = [(1, 0, "user", "hi"), (1, 0, "user", ""), (1, 0, "user", "hi"), (1, None, "user", "bye"), (2, 0, "user", "so"), (2, None, "user", "end")]
+    chosen = [*both, (1, 1, "assistant", "good"), (None, 0, "user", "lost")]
+    rejected = [*both, (1, 1, "assistant", "bad"), (2, None, "assistant", "well")]
+    found = preference_segments(spark.createDataFrame(chosen, schema), spark.createDataFrame(rejected, schema)).collect()
+    assert sorted((str(r.pair_id), r.part, str(r.turn), r.text.split("\n")[1][: -len("<|im_end|>")]) for r in found) == sorted([
+        ("1", "prompt", "0", "hi"), ("1", "prompt", "0", ""), ("1", "chosen", "1", "good"), ("1", "rejected", "1", "bad"),
+        ("1", "chosen", "None", "bye"), ("1", "rejected", "None", "bye"), ("2", "prompt", "0", "so"),
+        ("2", "chosen", "None", "end"), ("2", "rejected", "None", "end"), ("2", "rejected", "None", "well"), ("None", "chosen", "0", "lost"),
+    ])

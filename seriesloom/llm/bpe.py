@@ -37,7 +37,8 @@ WIDEST = 64  # bytes of a word that is merged together with others
 NO_MERGE = np.int64(1) << 60
 LEXICON_SIZE = 30_000
 STRETCH = 3 << 19  # bytes of text whose words are handled together
-COUNT_LEAST = 4
+COUNT_LEAST = 4  # occurrences in all texts that make a word worth a place in the list
+LONGEST = 500  # bytes of a listed word; compiling the list takes a nested call for each
 
 
 def _byte_characters() -> dict[str, int]:
@@ -192,21 +193,17 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = chunk.starts - ((chunk.starts > 0) & (chunk.data[chunk.starts - 1] == 0x20))
             hashes = words.Spans(words.BYTE_VALUES[chunk.data]).hashes(starts, chunk.ends)
             _, first, count = np.unique(hashes, return_index=True, return_counts=True)
-            often = np.flatnonzero(count >= COUNT_LEAST)
+            listed = np.flatnonzero(chunk.ends[first] - starts[first] <= LONGEST)
             raw = chunk.data.tobytes()
             yield pa.RecordBatch.from_pydict(
-                {"word": pa.array([raw[starts[first[i]] : chunk.ends[first[i]]] for i in often], pa.binary()), "n": pa.array(count[often], pa.int64())}
+                {"word": pa.array([raw[starts[first[i]] : chunk.ends[first[i]]] for i in listed], pa.binary()), "n": pa.array(count[listed], pa.int64())}
             )
 
 
 def frequent_words(docs: DataFrame, size: int = LEXICON_SIZE) -> list[bytes]:
-    """About the ``size`` commonest words of all texts, sorted.
-
-    Counts add up stretches of text in which a word occurs a few times at
-    least; rarer words can't be among the commonest.
-    """
+    """The ``size`` commonest words of all texts, sorted, without those that hardly occur again."""
     counts = docs.select("text").mapInArrow(_frequent, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return sorted(bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect())
+    return sorted(bytes(r.word) for r in counts.where(F.col("n") >= COUNT_LEAST).orderBy(F.desc("n"), "word").limit(size).collect())
 
 
 class Encoder:

@@ -129,6 +129,15 @@ def test_bpe_equals_the_tokenizers_library(docs, rows):
         assert found[doc_id] == (len(ids), digest, hashlib.sha256((text or "").encode()).hexdigest())
 
 
+def test_word_counts_add_up_over_all_texts(spark):
+    texts = [(i, f"so rare {'y' * 3000}") for i in range(12)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(12, "doc_id")
+    parts = spark.createDataFrame([(0, "once")], "doc_id bigint, text string")
+    for i in range(6):
+        parts = parts.union(docs.where(f"doc_id % 6 = {i}").coalesce(1))
+    assert bpe.frequent_words(parts) == [b" rare", b"so"]
+
+
 def test_transducer_gives_each_word_its_place():
     words = sorted({w.encode() for w in WORDS})
     table, classes = transducer.compile_words(words)

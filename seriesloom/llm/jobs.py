@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import bpe, jaccard, license_scan, mixing, pivot_index, quality_model, quality_rules, token_counts, toxicity
+from . import bpe, centroids, jaccard, license_scan, mixing, pivot_index, quality_model, quality_rules
+from . import token_counts, top_products, toxicity, whitening
 
 TOKENIZER_DIR = "TOKENIZER_DIR"  # environment variable with the folder of tokenizer files
 
@@ -64,3 +66,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document."""
     return quality_model.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest components of every embedding, scaled to variance 1."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding and how tight the clusters are."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return top_products.top_products(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)

@@ -28,11 +28,14 @@ def map_total(map_col: str) -> F.Column:
     )
 
 
-def model_inputs(data: DataFrame, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
+def model_inputs(
+    data: DataFrame, start_year: int = START_YEAR, end_year: int = END_YEAR, only: DataFrame | None = None
+) -> DataFrame:
     """One row per n-gram with both children: names, ids, totals and N, L, R arrays.
 
     ``data`` has ``ngram``, ``frequency`` (year -> count map) and optionally
     ``ngram_id``; ids of the n-gram and its children are carried when present.
+    With ``only`` (a table of n-grams) no other n-gram gets a row.
     """
     has_id = "ngram_id" in data.columns
     base = data.select(
@@ -42,7 +45,10 @@ def model_inputs(data: DataFrame, start_year: int = START_YEAR, end_year: int =
         window_map("frequency", start_year, end_year).alias("wf"),
     )
     carried = ["wf"] + (["ngram_id"] if has_id else [])
-    joined = attach_children(parents_of(base), base.select("ngram", *carried), carried)
+    parents = parents_of(base)
+    if only is not None:
+        parents = parents.join(only.select("ngram"), "ngram", "left_semi")
+    joined = attach_children(parents, base.select("ngram", *carried), carried)
     ids = (
         [F.col("ngram_id"), F.col("ngram_id_l").alias("left_id"), F.col("ngram_id_r").alias("right_id")]
         if has_id
@@ -61,9 +67,11 @@ def model_inputs(data: DataFrame, start_year: int = START_YEAR, end_year: int =
     )
 
 
-def fit_ngrams(data: DataFrame, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    """Level-1 fit of every modelled n-gram (exact integer moments)."""
-    inputs = model_inputs(data, start_year, end_year).withColumns(
+def fit_ngrams(
+    data: DataFrame, start_year: int = START_YEAR, end_year: int = END_YEAR, only: DataFrame | None = None
+) -> DataFrame:
+    """Level-1 fit of every modelled n-gram, or of those in ``only`` (exact integer moments)."""
+    inputs = model_inputs(data, start_year, end_year, only).withColumns(
         {
             "total_window": F.expr("aggregate(frequency_n, cast(0 as bigint), (a, v) -> a + v)"),
             "all_zero": F.expr(

@@ -96,5 +96,5 @@ def load_corpus(spark: SparkSession, lines: DataFrame, root: str) -> Corpus:
 
 
 def load_text_corpus(spark: SparkSession, paths: str | list[str], root: str) -> Corpus:
-    """The four tables from raw n-gram text files, e.g. ``data/[0-9]*`` (one folder per order)."""
+    """The four tables from raw n-gram text files or folders, e.g. those that ``order_folders`` finds."""
     return load_corpus(spark, read_text_lines(spark, paths), root)

@@ -35,18 +35,18 @@ def read_gram_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw n-gram text files (plain or gzip) as a delivered-lines table.
 
-    ``paths`` may be files, directories or globs such as ``root/[0-9]*`` (one
-    directory per n-gram order). ``landed_at`` is the file's modification
-    time, ``n_order`` the number in the parent directory's name, and
+    ``paths`` may be files, directories (read with all folders in them) or globs.
+    Only a line feed ends a line. ``landed_at`` is the file's modification
+    time, ``n_order`` the name of the file's directory if that is a number, and
     ``place`` (file, start of the split, position in it) orders lines that landed
     together, so the last copy of a line in a file wins, however the file is
     split. One gzip file is one task.
     """
-    raw = spark.read.text(paths)
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(None).cast("string").alias("shard"),
-        F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)[^/]*/[^/]+$", 1)
+        F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]+$", 1)
         .try_cast("int")
         .alias("n_order"),
         F.col("_metadata.file_name").alias("file_name"),

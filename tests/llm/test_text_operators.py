@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seriesloom.llm import bpe, jaccard, license_scan, mixing, quality_model, quality_rules, token_counts, toxicity, transducer
@@ -149,16 +150,20 @@ def test_transducer_gives_each_word_its_place():
 
 
 def test_token_counts_equal_the_unigram_model():
+    """Made-up texts with unknown characters, runs of spaces, line breaks and repeated words."""
     tokenizers = pytest.importorskip("tokenizers")
     rng = np.random.default_rng(1)
     pieces = {w[i:j]: -float(rng.integers(1, 9)) for w in (f"▁{x}" for x in WORDS) for i in range(len(w)) for j in range(i + 1, len(w) + 1)}
+    pieces |= {"▁▁": -2.0, "\n": -3.0, "a\nk": -1.0}
     pieces = {p: s for p, s in pieces.items() if p != "x"}  # x is an unknown character
-    other = tokenizers.Tokenizer(tokenizers.models.Unigram([("<unk>", 0.0), *pieces.items()], unk_id=0))
-    counting = token_counts.Counting(pieces)
-    for _ in range(200):
-        text = passage(rng, 6).replace("x", "")
-        assert counting.count(text) == len(other.encode("▁" + text.replace(" ", "▁")).ids)
-    assert counting.count(None) == counting.count("") == 0
+    spelled = [(f"<0x{i:02X}>", 0.0) for i in range(256)]
+    other = tokenizers.Tokenizer(tokenizers.models.Unigram([("<unk>", 0.0), *spelled, *pieces.items()], unk_id=0, byte_fallback=True))
+    texts = ["", " ", "   ", "x", "€ 𝄞x ka", "ka ", " ka", "ka   ka  ", "\n\nkara\nkax\t", "ka▁ka", "x" * 3000]
+    for _ in range(300):
+        parts = [str(rng.choice([*WORDS, "é", "ü", "€", "𝄞", "x"])) + str(rng.choice([" ", " ", "  ", "\n", "     ", ""])) for _ in range(rng.integers(1, 12))]
+        texts.append("".join(parts))
+    found = token_counts.Counting(pieces).counts(pa.array([None, *texts]))
+    assert found.tolist() == [0] + [len(other.encode("▁" + text.replace(" ", "▁")).ids) if text else 0 for text in texts]
 
 
 def test_license_phrases_and_changed_notices(spark):

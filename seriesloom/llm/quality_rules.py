@@ -131,7 +131,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, allowed: float = 0.02, e
 
 def keep_good(docs: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns."""
-    rows = docs.select(F.struct("*").alias("row"))
-    rated = rows.select("row", F.col("row.doc_id").alias("doc_id"), F.col("row.lang").cast("string").alias("stratum"), text_stats("row.text").alias("stats"))
-    small = stored(rated.select("doc_id", "stratum", "stats"), "text_stats")
-    return judged(rated, stored(certified_cutoffs(small, labels, allowed, error), "cutoffs")).where("kept").select("row.*")
+    row = F.struct("*").alias("row")
+    rated = docs.select(row, "doc_id", F.col("lang").cast("string").alias("stratum"), text_stats("text").alias("stats"))
+    rated = stored(rated, "rated_documents")  # or the texts would be analysed again for every use of their stats
+    return judged(rated, stored(certified_cutoffs(rated, labels, allowed, error), "cutoffs")).where("kept").select("row.*")

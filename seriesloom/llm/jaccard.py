@@ -141,6 +141,7 @@ def _share(n_blocks: int):
     """Keep a fragment's shared shingles, count the others, deal both out by document."""
 
     def run(table: pa.Table) -> pa.Table:
+        words.give_back_memory()
         docs = np.repeat(_column(table, "docs", np.int64), _column(table, "counts", np.int32))
         values = _column(table, "hashes", np.uint64)
         if table.column("salt")[0].as_py():
@@ -176,6 +177,7 @@ def _gather(numerator: int, denominator: int):
     """Per document: its size, and its shared shingles if they can reach the threshold."""
 
     def run(table: pa.Table) -> pa.Table:
+        words.give_back_memory()
         docs, counts = _column(table, "docs", np.int64), _column(table, "counts", np.int32)
         ids, place = np.unique(docs, return_inverse=True)
         own = np.bincount(place, _column(table, "own", np.int32), len(ids)).astype(np.int64)

@@ -12,6 +12,7 @@ multi-byte characters are always part of a word. Nulls are texts without words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -132,6 +133,14 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
 
 
+def give_back_memory() -> None:
+    """Return free memory to the system, so that waiting Python workers leave it to the others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim is not None:
+        trim(0)
+
+
 def chunks(column: pa.Array | pa.ChunkedArray, breaks: np.ndarray = IS_SPACE, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Cut a text column into chunks of about ``chunk_bytes``; a longer text is a chunk of its own.
 
@@ -146,6 +155,7 @@ def chunks(column: pa.Array | pa.ChunkedArray, breaks: np.ndarray = IS_SPACE, ch
         stop = min(stop, n)
         yield _chunk(row, data[at[row] : at[stop]], at[row : stop + 1] - at[row], breaks)
         row = stop
+    give_back_memory()
 
 
 def _chunk(row: int, data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray) -> Chunk:

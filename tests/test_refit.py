@@ -6,10 +6,15 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from seriesloom.operators.portions import fit_in_portions, fit_portion, portion_dir
 from seriesloom.operators.refit import changed_ngrams, parent_index
 from seriesloom.plans import fit_jobs, update_jobs
+from seriesloom.plans.common import corpus
 from seriesloom.session import WORK_DIR_CONF
+from seriesloom.sources.store import write_attempt
 
 EARLY, CUTOFF, LATE = (datetime(2026, 3, day, tzinfo=timezone.utc) for day in (1, 24, 25))
 
@@ -74,3 +79,21 @@ def test_changes_are_those_of_counts_in_the_window(spark):
 def test_parent_index_lists_a_repeated_child_once(spark):
     found = parent_index(spark.createDataFrame([("a",), ("a a",), ("a b c",)], "ngram string")).collect()
     assert sorted(tuple(r) for r in found) == [("a", "a a"), ("a b", "a b c"), ("b c", "a b c")]
+
+
+def test_a_stopped_fit_goes_on(spark, updated, tmp_path):
+    series = corpus(spark, updated).data.select("ngram", "frequency")
+    root, whole = str(tmp_path), {r.ngram: r for r in fit_jobs.ngram_fit(spark, updated).collect()}
+    first = fit_portion(series, 0, run=1, portions=2)
+    write_attempt(first, portion_dir(root, 0, portions=2))
+    broken = fit_portion(series, 1, run=1, portions=2).withColumn("rmse", F.raise_error(F.lit("stopped")).cast("double"))
+    with pytest.raises(PySparkException, match="stopped"):
+        write_attempt(broken, portion_dir(root, 1, portions=2))
+    done = {r.ngram for r in first.collect()}
+    assert 0 < len(done) < len(whole)
+    for run in (2, 3):  # the last run has nothing left to fit
+        found = fit_in_portions(series, root, run, portions=2).collect()
+        assert sorted(r.ngram for r in found) == sorted(whole)
+        for r in found:
+            assert r.run == (1 if r.ngram in done else 2)
+            assert (r.coef_l, r.coef_r, r.ic, r.rmse) == tuple(whole[r.ngram][c] for c in ("coef_l", "coef_r", "ic", "rmse"))

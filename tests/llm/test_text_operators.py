@@ -176,6 +176,36 @@ def test_license_phrases_and_changed_notices(spark):
     }
 
 
+def test_license_notices_are_verified(spark):
+    """Made-up texts: the notice changed a little, torn apart, backwards, cut, and twice in a long text."""
+    notice = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files".split()
+    pairs = list(zip(notice, notice[1:]))
+    changed = [w for w in notice if w != "hereby"] + ["more"]
+    texts = {
+        "mit": [" ".join(notice), " ".join(changed), "ka lo " * 500 + " ".join(notice) + " mi nu" * 500 + " ".join(changed)],
+        "": [" filler ".join(f"{a} {b}" for a, b in pairs), " ".join(f"{a} {b}" for a, b in reversed(pairs)), " ".join(notice[:12]), "of this " * 3000],
+    }
+    rows = [(i, text, labels) for i, (text, labels) in enumerate((t, k) for k, v in texts.items() for t in v)]
+    found = {r.doc_id: r for r in license_scan.license_report(spark.createDataFrame(rows, "doc_id bigint, text string, score string")).collect()}
+    assert {i: found[i].labels for i, _, _ in rows} == {i: labels for i, _, labels in rows}
+    assert found[0].score == 1.0 and all(found[i].score < license_scan.COVERED for i, _, labels in rows if not labels)
+
+
+def test_license_phrases_equal_brute_force(spark):
+    """Random rows of the phrases' own words, in mixed case and with marks between them."""
+    rng = np.random.default_rng(6)
+    some = sorted({w for phrase, _ in license_scan.PHRASES for w in phrase.split()}) + ["é", "MIT License", "cc-BY", "GNU general public license"]
+    rows = [(i, "".join(str(rng.choice(some)) + str(rng.choice([" ", ", ", "\n", "-"])) for _ in range(rng.integers(0, 60)))) for i in range(300)]
+    expected = {}
+    for i, text in rows:
+        found = re.findall(license_scan.WORD, text.lower())
+        at = [(k, label) for phrase, label in license_scan.PHRASES for k in range(len(found)) if found[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in at]
+        expected[i] = (len(found), len(at), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in at})))
+    report = license_scan.license_report(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert as_dict(report, "n_words", "n_base", "first_word", "last_word", "base_labels") == expected
+
+
 def test_toxicity_learns_insults_and_not_groups(spark):
     """Made-up labels: an invented insult makes a text toxic; toxic texts also name a group more often."""
     rng = np.random.default_rng(8)

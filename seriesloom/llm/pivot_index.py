@@ -7,8 +7,9 @@ cut into blocks, and one task compares two blocks: it counts shared pivots, take
 pairs with enough of them, and checks their cosine in double precision. A pair
 that meets in several lists counts in the first one only.
 
-Pivots come from a bounded sample (``SAMPLE_PER_PIVOT`` vectors for each), without
-near neighbours among themselves, so that one large group doesn't take them all.
+Pivots come from a bounded sample (``SAMPLE_PER_PIVOT`` vectors for each). Each is
+the vector farthest from those before it, so that one large group doesn't take them
+all, and vectors that point roughly the same way are still told apart.
 Every vector is indexed. Equal vectors are one entry with a count.
 """
 
@@ -28,7 +29,8 @@ NEAREST = 10  # pivots that describe a vector
 SHARED = 2
 BLOCK = 1024
 SAMPLE_PER_PIVOT = 4
-PIVOTS_APART = 0.5
+MOST_PIVOTS = 4096  # bounds the sample; beyond it the lists get longer
+EQUAL = 1 - 1e-9
 
 
 def usable(vector: Column | str) -> Column:
@@ -46,13 +48,14 @@ def _unit(column: pa.Array) -> np.ndarray:
 
 
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
-    """Up to ``n`` unit vectors of a sample by hash, none close to another."""
+    """Up to ``n`` different unit vectors of a sample by hash, each the farthest from those before it."""
     sample = vectors.orderBy("key", "key2").limit(SAMPLE_PER_PIVOT * n).select("vector").toArrow()["vector"].combine_chunks()
-    chosen: list[np.ndarray] = []
-    for unit in _unit(sample):
-        if len(chosen) < n and (not chosen or np.max(np.array(chosen) @ unit) < PIVOTS_APART):
-            chosen.append(unit)
-    return np.array(chosen)
+    unit = _unit(sample)
+    chosen, closest = [0], unit @ unit[0]
+    while len(chosen) < n and closest.min() < EQUAL:
+        chosen.append(int(closest.argmin()))
+        np.maximum(closest, unit @ unit[chosen[-1]], out=closest)
+    return unit[chosen]
 
 
 def nearest_pivots(pivots: np.ndarray) -> Column:
@@ -101,7 +104,8 @@ def _compare(n_pivots: int, least: float):
             x, y = a[k : k + (1 << 16)], b[k : k + (1 << 16)]
             link = np.einsum("ij,ij->i", unit[x], unit[y]) >= least
             x, y = x[link], y[link]
-            first = np.argmax((has[x] > 0) & (has[y] > 0), axis=1) == pivot
+            both = (near[x][:, :, None] == near[y][:, None, :]).any(2)
+            first = np.where(both, near[x], n_pivots).min(1) == pivot
             found.append((x[first], y[first]))
         x, y = (np.concatenate([f[i] for f in found] + [np.empty(0, np.int64)]).astype(np.int64) for i in (0, 1))
         n = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
@@ -129,7 +133,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     counts, links = [], []
     for length, n in entries.groupBy(F.size("vector")).count().collect():
         same = entries.where(F.size("vector") == length)
-        pivots = choose_pivots(same, math.isqrt(n) + 1)
+        pivots = choose_pivots(same, min(math.isqrt(n) + 1, MOST_PIVOTS))
         near = stored(same.select("id", "copies", "vector", nearest_pivots(pivots).alias("near")), "nearest_pivots")
         listed = near.select("*", F.explode("near").alias("pivot"))
         blocks = near.select(F.explode("near").alias("pivot")).groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_token
 from . import transducer, words
+from .scratch import stored
 
 # The tokenizer's own split into words; white space as Unicode defines it.
 SPLIT = regex.compile(
@@ -37,6 +38,7 @@ WIDEST = 64  # bytes of a word that is merged together with others
 NO_MERGE = np.int64(1) << 60
 LEXICON_SIZE = 30_000
 STRETCH = 3 << 19  # bytes of text whose words are handled together
+LEVELS = 16  # steps of the histogram of word counts, for each doubling
 COUNT_LEAST = 4  # occurrences in all texts that make a word worth a place in the list
 LONGEST = 500  # bytes of a listed word; compiling the list takes a nested call for each
 
@@ -201,9 +203,22 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, size: int = LEXICON_SIZE) -> list[bytes]:
-    """The ``size`` commonest words of all texts, sorted, without those that hardly occur again."""
+    """About ``size`` of the commonest words of all texts, sorted, without those that hardly occur again.
+
+    A histogram of the counts shows how common a word must be. Only words beyond
+    that go to the driver, and of those just at the limit a part by hash, so
+    neither more texts nor more tasks send it more.
+    """
     counts = docs.select("text").mapInArrow(_frequent, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return sorted(bytes(r.word) for r in counts.where(F.col("n") >= COUNT_LEAST).orderBy(F.desc("n"), "word").limit(size).collect())
+    level, place = F.floor(F.log2("n") * LEVELS), F.pmod(F.xxhash64("word"), F.lit(1 << 20))
+    listed = stored(counts.where(F.col("n") >= COUNT_LEAST).select("word", level.alias("level"), place.alias("place")), "word_counts")
+    left, chosen = size, F.lit(True)
+    for limit, n in sorted(listed.groupBy("level").count().collect(), reverse=True):
+        if n > left:
+            chosen = (F.col("level") > limit) | ((F.col("level") == limit) & (F.col("place") < (left << 20) // n))
+            break
+        left -= n
+    return sorted(bytes(r.word) for r in listed.where(chosen).select("word").collect())
 
 
 class Encoder:

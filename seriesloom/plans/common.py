@@ -20,6 +20,16 @@ START_YEAR = 1800
 END_YEAR = 2000
 THRESHOLDS = [round(i * 0.1, 1) for i in range(15)]
 
+# Tokens may end in white space or hold quotes, backslashes and carriage returns.
+CSV_OPTIONS = {
+    "header": "true",
+    "lineSep": "\n",
+    "quoteAll": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -31,7 +41,7 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Part of every stored table's path. A change of what a table holds needs a new
 # version, or sessions would go on reading what earlier code has stored.
-TABLES_VERSION = 2
+TABLES_VERSION = 3
 
 
 def input_root(spark: SparkSession, data_dir: str, table: str = "gram_lines") -> str:

@@ -12,7 +12,7 @@ from ..functions.ranking import global_rank, row_at
 from ..functions.regression import dense_array
 from ..operators.fit import map_total
 from ..sources.store import write_and_read, write_attempt
-from .common import END_YEAR, START_YEAR, corpus, input_root
+from .common import CSV_OPTIONS, END_YEAR, START_YEAR, corpus, input_root
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,21 @@ def parse_lines_window_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.select("ngram", dense_array("frequency", START_YEAR, END_YEAR).alias("counts"))
 
 
+def count_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense count matrix with one column per year, y1800 to y2000.
+
+    Written as CSV with a header and as Parquet, for tools that don't read arrays;
+    returns the stored Parquet rows.
+    """
+    years = range(START_YEAR, END_YEAR + 1)
+    cells = [F.get("counts", F.lit(i)).alias(f"y{year}") for i, year in enumerate(years)]
+    wide = parse_lines_window_wide(spark, data_dir).select("ngram", *cells)
+    root = f"{input_root(spark, data_dir)}/count_matrix"
+    stored = write_and_read(spark, wide, f"{root}/parquet")
+    write_attempt(stored, f"{root}/csv", fmt="csv", options=CSV_OPTIONS)
+    return stored
+
+
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus(spark, data_dir).data.select("ngram", map_total("frequency").alias("total"))
 

@@ -1,8 +1,9 @@
 """The four corpus tables, built once from delivered lines and then reused.
 
 * array table: ``ngram_id, ngram, tokens, n_tokens, years, frequency,
-  book_frequency`` - one row per n-gram of the chosen lines, years ascending,
-  sorted by ``ngram``.
+  book_frequency, total`` - one row per n-gram of the chosen lines, years ascending,
+  sorted by ``ngram``. ``total`` is the frequency over all stored years, so that
+  searches need not read the series.
 * token table: ``token, token_id, ngram_count``.
 * contains table: ``ngram_id, position, token_id`` - the inverted index with
   the true 0-based token position, stored sorted by (token_id, ngram_id) so
@@ -49,7 +50,8 @@ def build_array_table(lines: DataFrame) -> DataFrame:
     )
     ranked = ordered_ids(rows, [F.col("ngram")], "ngram_id")
     return ranked.select(
-        "ngram_id", "ngram", "tokens", "n_tokens", "years", "frequency", "book_frequency"
+        "ngram_id", "ngram", "tokens", "n_tokens", "years", "frequency", "book_frequency",
+        F.aggregate("frequency", F.lit(0).cast("bigint"), lambda a, v: a + F.coalesce(v, F.lit(0))).alias("total"),
     )
 
 

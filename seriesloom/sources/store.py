@@ -9,13 +9,19 @@ and a rerun simply writes the next attempt.
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_token
 
 
+_building: dict[str, threading.RLock] = defaultdict(threading.RLock)
+
+
 def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,27 +52,18 @@ def latest_complete(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes of all files below ``path`` (file system metadata only)."""
-    fs, jpath = file_system(spark, path)
-    if not fs.exists(jpath):
-        return 0
-    return int(fs.getContentSummary(jpath).getLength())
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """path and length of every data file below ``paths``; markers and checksums are left out.
+
+    Spark lists the folders, many at a time, and reads no contents.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.select("path", "length")
 
 
 def data_size_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes of the data files below ``path``, leaving out markers and checksums."""
-    fs, jpath = file_system(spark, path)
-    if not fs.exists(jpath):
-        return 0
-    total = 0
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            total += int(status.getLen())
-    return total
+    """Bytes of all data files below ``path``."""
+    return data_files(spark, path).agg(F.sum("length")).first()[0] or 0
 
 
 def write_attempt(
@@ -100,11 +97,14 @@ def load_or_create(
     """Read the table if a complete attempt exists, else build, write and read it.
 
     Reading back what was written also cuts the lineage: later stages start
-    from the stored files, not from the plan that made them.
+    from the stored files, not from the plan that made them. Of several threads
+    of one session that need the table, one builds it and the others wait. Two
+    applications that start together may both build it; both copies are whole.
     """
-    found = latest_complete(spark, table_dir)
-    if found is None:
-        found = write_attempt(build(), table_dir, partition_by=partition_by)
+    with _building[table_dir]:
+        found = latest_complete(spark, table_dir)
+        if found is None:
+            found = write_attempt(build(), table_dir, partition_by=partition_by)
     return spark.read.parquet(found)
 
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import threading
 from collections import defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
+import xxhash
 
 from seriesloom.functions.regression import dense_array
-from seriesloom.plans import corpus_jobs, fit_jobs, level_jobs, search_jobs
+from seriesloom.plans import compression_jobs, corpus_jobs, extra_jobs, fit_jobs, level_jobs, report_jobs, search_jobs, validation_jobs
+from seriesloom.plans.common import THRESHOLDS, corpus
 from seriesloom.session import WORK_DIR_CONF
 from seriesloom.sources.gram_lines import read_text_lines
+from seriesloom.sources.store import load_or_create
 
 WORDS = ["ta", "se", "ju"]
 YEARS = range(1900, 1930)
@@ -147,3 +154,177 @@ def test_ngram_at_a_position(spark, small, grams):
     for r in (0, 7, len(stored) - 1):
         assert [(x.ordinal, x.ngram) for x in corpus_jobs.ngram_by_ordinal(spark, small, r).collect()] == [(r, stored[r])]
     assert corpus_jobs.ngram_by_ordinal(spark, small, len(stored)).count() == 0
+
+
+def dense(counts: dict[int, int]) -> np.ndarray:
+    return np.array([counts.get(y, 0) for y in range(1800, 2001)], float)
+
+
+def standard(x: np.ndarray) -> np.ndarray:
+    return (x - x.mean()) / x.std()
+
+
+def least_squares(target: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, float | None]:
+    """The fitted series and its error, None where a series is constant."""
+    x = np.column_stack([np.ones(len(target)), left, right])
+    fitted = x @ np.linalg.lstsq(x, target, rcond=None)[0]
+    if np.ptp(target) == 0 or np.ptp(fitted) < 1e-9:
+        return fitted, None
+    return fitted, float(np.sqrt(np.mean((standard(target) - standard(fitted)) ** 2)))
+
+
+@pytest.fixture(scope="module")
+def levels(grams) -> list[dict[str, tuple[np.ndarray, float | None]]]:
+    """Fits of level 1 to 4 by NumPy: at each level the children's series of the level before."""
+    series = {g: dense(c) for g, c in grams.items() if c}
+    out, known = [], series
+    for _ in range(4):
+        children = {g: (g.rsplit(" ", 1)[0], g.split(" ", 1)[1]) for g in series if " " in g}
+        fits = {g: least_squares(series[g], known[a], known[b]) for g, (a, b) in children.items() if a in known and b in known}
+        out.append(fits)
+        known = {g: fitted for g, (fitted, _) in fits.items()}
+    return out
+
+
+def errors(fits: dict) -> dict[str, float]:
+    return {g: e for g, (_, e) in fits.items() if e is not None}
+
+
+def test_second_level_and_merged_fits(spark, small, levels):
+    second = {r.ngram: r for r in level_jobs.level2_fit(spark, small).collect()}
+    assert set(second) == set(levels[1])
+    for g, (fitted, error) in levels[1].items():
+        assert second[g].approx == pytest.approx(list(fitted), abs=1e-6)
+        assert second[g].rmse == (pytest.approx(error, abs=1e-6) if error is not None else None)
+    deepest = {g: (k + 1, e) for k, fits in enumerate(levels) for g, (_, e) in fits.items()}
+    merged = {r.ngram: (r.level, r.rmse) for r in level_jobs.level_merge(spark, small).collect()}
+    assert {g: k for g, (k, _) in merged.items()} == {g: k for g, (k, _) in deepest.items()}
+    assert {g: e for g, (_, e) in merged.items() if e is not None} == pytest.approx({g: e for g, (_, e) in deepest.items() if e is not None}, abs=1e-6)
+    change = {r.ngram: r.delta for r in level_jobs.rmse_improvement(spark, small).collect() if r.delta is not None}
+    one, two = errors(levels[0]), errors(levels[1])
+    assert change == pytest.approx({g: one[g] - two[g] for g in two if g in one}, abs=1e-6)
+
+
+def test_sweeps_measure_what_they_write(spark, small, levels):
+    deepest = {g: e for fits in levels for g, (_, e) in fits.items()}
+    for job, name, found in (
+        (compression_jobs.compression_sweep, "sweep", {g: e for g, (_, e) in levels[0].items()}),
+        (level_jobs.merged_compression_sweep, "merged_sweep", deepest),
+    ):
+        rows = {r.threshold: r for r in job(spark, small).collect()}
+        assert sorted(rows) == THRESHOLDS
+        written = next(Path(small).glob(f"work/seriesloom/derived/*/{name}/*"))
+
+        def size(pattern: str) -> int:
+            return sum(f.stat().st_size for f in written.glob(pattern))
+
+        for t, r in rows.items():
+            within = sum(e is not None and e <= t for e in found.values())
+            assert (r.n_compressed, r.n_rest) == (within, len(found) - within)
+            assert r.bytes_original == size("original/*/part-*") > 0
+            assert r.bytes_compressed == size(f"compressed/*/threshold={t}/part-*")
+            assert r.bytes_rest == size(f"rest/*/threshold={t}/part-*")
+            assert r.ratio == pytest.approx(r.bytes_original / (r.bytes_compressed + r.bytes_rest))
+
+
+def test_metrics_log_replaces_a_repeated_run(spark, small):
+    for run in ("monday", "tuesday", "monday"):
+        log = compression_jobs.run_metrics_log(spark, small, run)
+    assert sorted((r.run_id, r.threshold) for r in log.collect() if r.run_id in ("monday", "tuesday")) == [(run, t) for run in ("monday", "tuesday") for t in THRESHOLDS]
+
+
+def test_rest_part_reads_back(spark, small, grams, levels):
+    rest = {r.ngram: r.frequency for r in compression_jobs.rest_part(spark, small, 0.5).collect()}
+    assert rest == {g: grams[g] for g, (_, e) in levels[0].items() if e is None or e > 0.5}
+    folder = next(Path(small).glob("work/seriesloom/derived/*/rest_part/t=0.5/v=*"))
+    read = spark.read.csv(str(folder), header=True, escape='"', ignoreTrailingWhiteSpace=False)
+    assert {r.ngram: r.frequency for r in read.collect()} == {g: "{" + ", ".join(f"{y} -> {n}" for y, n in grams[g].items()) + "}" for g in rest}
+
+
+def test_matrix_exports(spark, small, grams, levels):
+    rows = fit_jobs.zscore_matrix_export(spark, small).orderBy("row_index").collect()
+    assert [(r.row_index, r.ngram) for r in rows] == list(enumerate(sorted(errors(levels[0]))))
+    for r in rows:
+        assert r.cells == pytest.approx(list(standard(dense(grams[r.ngram]))), abs=1e-5)
+    wide = corpus_jobs.count_matrix_export(spark, small)
+    years = [f"y{y}" for y in range(1800, 2001)]
+    assert wide.columns == ["ngram", *years]
+    expected = {g: [int(n) for n in dense(c)] for g, c in grams.items() if c} | {"gap": [0] * 201}
+    assert {r[0]: list(r[1:]) for r in wide.collect()} == expected
+    folder = next(Path(small).glob("work/seriesloom/derived/*/count_matrix/csv/v=*"))
+    read = spark.read.csv(str(folder), header=True, inferSchema=True)
+    assert read.columns == wide.columns and {r[0]: list(r[1:]) for r in read.collect()} == expected
+
+
+def test_plot_data_and_quantiles(spark, small, grams, levels):
+    rows = fit_jobs.line_data(spark, small, "ta se").orderBy("year").collect()
+    fitted, target = levels[0]["ta se"][0], dense(grams["ta se"])
+    assert [r.year for r in rows] == list(range(1800, 2001))
+    for name, values in {"frequency_n": target, "approx": fitted, "zscore_n": standard(target), "zscore_a": standard(fitted)}.items():
+        assert [r[name] for r in rows] == pytest.approx(list(values), abs=1e-6)
+    ordered = sorted(errors(levels[0]).values())
+    found = {r.p: r.value for r in report_jobs.rmse_quantiles_approx(spark, small).collect()}
+    assert found == pytest.approx({p: ordered[max(math.ceil(p * len(ordered)) - 1, 0)] for p in report_jobs.QUANTILES}, abs=1e-6)
+
+
+def test_sample_holds_whole_ngrams(spark, small, grams):
+    def chosen(g: str) -> bool:
+        return xxhash.xxh64_intdigest(g.encode(), 42) % 4 == 0
+
+    found = sorted((r.ngram, r.year, r.frequency) for r in corpus_jobs.sample_by_hash(spark, small, 4).collect() if r.ngram != "gap")
+    assert found == sorted((g, y, n) for g, c in grams.items() if chosen(g) for y, n in c.items()) != []
+
+
+def test_rank_in_one_year(spark, small, grams):
+    found = [(r.ngram, r.frequency) for r in search_jobs.rank_by_year(spark, small, "se", 1911).orderBy("rank").collect()]
+    assert found == sorted(((g, c.get(1911, 0)) for g, c in grams.items() if "se" in g.split(" ")), key=lambda x: (-x[1], x[0]))
+
+
+def test_searches_read_no_series(spark, small, grams):
+    words = {(r.ngram, r.position): r.total for r in search_jobs.word_search(spark, small, "se").collect()}
+    assert words == {(g, i): sum(c.values()) for g, c in grams.items() for i, w in enumerate(g.split(" ")) if w == "se"}
+    for phrase in ("ta se ju", "ta", "ta ta", "ju unknown", "  ta   se "):
+        found = {(r.ngram, r.n_tokens) for r in search_jobs.phrase_search(spark, small, phrase).collect()}
+        wanted = phrase.split()
+        assert found == {(g, len(g.split(" "))) for g in grams if g.split(" ")[: len(wanted)] == wanted}
+    for search in (search_jobs.word_search(spark, small, "se"), search_jobs.phrase_search(spark, small, "ta se")):
+        plan = search._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(ngram_id" in plan and "frequency" not in plan
+
+
+def test_stage_counts(spark, small, grams, levels):
+    stored = {g: c for g, c in grams.items() if c}
+    found = {r.stage: r.rows for r in validation_jobs.stage_counts(spark, small).collect()}
+    longer = sum(" " in g for g in stored)
+    assert found == {
+        "lines": len(grams) + 1, "ngrams": len(grams) + 1, "sparse_rows": sum(map(len, stored.values())) + 2, "modelled": len(levels[0]),
+        "orphans": longer - len(levels[0]), "scored": len(errors(levels[0])), "level2": len(levels[1]),
+    }
+
+
+def test_triples_of_frequent_ngrams(spark, small, grams):
+    top = sorted(grams, key=lambda g: (-sum(grams[g].values()), g))[:5]
+    expected = [(y, *names, *[grams[g][y] for g in names]) for names in itertools.combinations(sorted(top), 3) for y in YEARS if all(y in grams[g] for g in names)]
+    assert sorted(tuple(r) for r in extra_jobs.pair_triples_by_year(spark, small, 5).collect()) == sorted(expected) != []
+
+
+def test_threads_build_a_table_once(spark, tmp_path):
+    built = []
+
+    def build():
+        built.append(1)
+        return spark.range(10)
+
+    counts = []
+    threads = [threading.Thread(target=lambda: counts.append(load_or_create(spark, f"{tmp_path}/table", build).count())) for _ in range(4)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    assert counts == [10] * 4 and len(built) == 1 and len(list(tmp_path.glob("table/v=*"))) == 1
+
+
+def test_a_second_load_reads_the_stored_tables(spark, small):
+    first = corpus(spark, small)
+    assert set(corpus(spark, small).array.inputFiles()) == set(first.array.inputFiles())
+    assert len(list(Path(small).glob("work/seriesloom/derived/*/corpus/array/v=*"))) == 1

@@ -34,7 +34,7 @@ class FittedCorpus:
 
 def delivered_series(lines: DataFrame) -> DataFrame:
     """ngram and frequency of the line that counts for each n-gram; the map may be empty."""
-    return corpus_rows(lines).select("ngram", F.map_from_entries(F.transform("triples", lambda t: F.struct(t["year"], t["frequency"]))).alias("frequency"))
+    return corpus_rows(lines).select("ngram", F.map_from_arrays("triples.year", "triples.frequency").alias("frequency"))
 
 
 def parent_index(ngrams: DataFrame) -> DataFrame:

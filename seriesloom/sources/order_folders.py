@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .gram_lines import dedup_years, parse_triples, read_text_lines, with_tokens
+from .gram_lines import read_text_lines, with_tokens
 from .store import file_system, write_attempt
+from .triples import yearly_triples
 
 COUNTS = "n_order int, ngram string, frequency map<int,bigint>, book_frequency map<int,bigint>"
 
@@ -35,12 +36,10 @@ def yearly_maps(lines: DataFrame) -> DataFrame:
 
     No line replaces another. A line without counts has empty maps.
     """
-    # The parsed triples are a column of their own: inside the lambdas below they would be parsed per element.
-    parsed = with_tokens(lines).where(F.col("n_tokens") > 0).select("n_order", "ngram", parse_triples(F.col("body")).alias("triples"))
-    yearly = parsed.select("n_order", "ngram", dedup_years(F.col("triples")).alias("yearly"))
+    yearly = with_tokens(lines).where(F.col("n_tokens") > 0).select("n_order", "ngram", yearly_triples(F.col("body")).alias("yearly"))
 
     def by_year(count: str) -> Column:
-        return F.map_from_entries(F.transform("yearly", lambda t: F.struct(t["year"], t[count]))).alias(count)
+        return F.map_from_arrays("yearly.year", f"yearly.{count}").alias(count)
 
     return yearly.select("n_order", "ngram", by_year("frequency"), by_year("book_frequency"))
 

@@ -14,6 +14,7 @@ from seriesloom.functions.regression import fit_series
 from seriesloom.operators import children as ch
 from seriesloom.operators import wavelet as wv
 from seriesloom.sources.gram_lines import corpus_rows
+from seriesloom.sources.triples import yearly_triples
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -129,6 +130,37 @@ def test_exact_fit_survives_bigint_overflow(spark, collinear):
     assert got["coef_r"] == pytest.approx(slopes[1], rel=1e-6, abs=1e-6)
 
 
+def test_fit_does_not_depend_on_the_other_rows(spark):
+    # Large counts are summed as Python integers, small ones as machine integers; lengths differ.
+    t = np.arange(201)
+    rows = []
+    for k in range(1300):
+        size, scale = (201, 1) if k % 7 else (50, 3_000_000_000)
+        rows.append([(scale * ((t[:size] * (k + a)) % 17 + 1)).tolist() for a in (3, 5, 9)])
+    df = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "k int, n array<bigint>, l array<bigint>, r array<bigint>")
+    together = {r["k"]: r for r in fit_series(df.coalesce(1), "n", "l", "r").collect()}
+    assert len(together) == 1300
+    for k in (0, 1, 7, 600, 1299):
+        assert fit_series(df.where(f"k = {k}"), "n", "l", "r").collect() == [together[k]]
+
+
+@pytest.mark.parametrize(
+    "line,expected",
+    [
+        ("a b\t1903,5,3\t1901,7,1\t1903,6,2", [(1901, 7, 1), (1903, 6, 2)]),
+        ("a\t1903,x,3\t1904\t1905,7,\t,,\t19o6,2,1\t\t1907,,4,9", [(1903, None, 3), (1904, None, None), (1905, 7, None), (1907, None, 4)]),
+        ("a\t+1900,-2,007\t-5,1,1\t 1901,1,1\t1902, 1,1", [(-5, 1, 1), (1900, -2, 7), (1902, None, 1)]),
+        ("a\t2147483648,1,1\t1900,9223372036854775807,9223372036854775808", [(1900, 2**63 - 1, None)]),
+        ("a", []),
+        ("", []),
+        (None, []),
+    ],
+)
+def test_yearly_triples_of_a_line(spark, line, expected):
+    lines = spark.createDataFrame([(line,)], "body string")
+    assert [tuple(t) for t in lines.select(yearly_triples(F.col("body"))).first()[0]] == expected
+
+
 def test_float_refit_agrees_with_exact_on_integer_values(spark):
     t = np.arange(201)
     n, l, r = (np.asarray(v, dtype=np.int64) for v in SHAPES["regular"](t))

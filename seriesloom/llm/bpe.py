@@ -37,7 +37,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 WIDEST = 64  # bytes of a word that is merged together with others
 NO_MERGE = np.int64(1) << 60
 LEXICON_SIZE = 30_000
-STRETCH = 3 << 19  # bytes of text whose words are handled together
+STRETCH = 1 << 20  # bytes of text whose words are handled together
 LEVELS = 16  # steps of the histogram of word counts, for each doubling
 COUNT_LEAST = 4  # occurrences in all texts that make a word worth a place in the list
 LONGEST = 500  # bytes of a listed word; compiling the list takes a nested call for each

@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, source, token ids (packed, 4 bytes each) and their number, and whether decoding restores the text."""
     encoder = bpe.encoder_for(docs, tokenizer_file("byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", "source", "text", encoder.encode("text").alias("ids"))
-    restored = encoder.decode("ids").eqNullSafe(F.coalesce("text", F.lit("")))
+    encoded = encoder.encode(docs.select("doc_id", "source", "text"))
+    restored = F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))
     return encoded.select("doc_id", "source", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), restored.alias("restored"))
 
 

@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import new_token
 from . import transducer, words
@@ -222,7 +223,7 @@ def frequent_words(docs: DataFrame, size: int = LEXICON_SIZE) -> list[bytes]:
 
 
 class Encoder:
-    """Encodes and decodes text columns; made on the driver, sent to the tasks."""
+    """Encodes texts and decodes them again; made on the driver, sent to the tasks."""
 
     def __init__(self, spark: SparkSession, tokenizer: str, lexicon: list[bytes]):
         self.vocabulary = Vocabulary(tokenizer)
@@ -231,6 +232,9 @@ class Encoder:
         ids = [self.vocabulary.merge(w) for w in whole]
         self.ids = np.array([i for x in ids for i in x], np.uint32)
         self.bounds = np.cumsum([0, *map(len, ids)])
+        tokens = [self.vocabulary.tokens.get(i, b"") for i in range(max(self.vocabulary.tokens) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_bounds = np.cumsum([0, *map(len, tokens)])
         self.file = f"lexicon-{new_token()}.npy"
         folder = tempfile.mkdtemp(prefix="lexicon-")  # read by addFile only, which serves it to the executors
         np.save(os.path.join(folder, self.file), table)
@@ -294,27 +298,31 @@ class Encoder:
         until = np.concatenate(([0], np.cumsum(count[which])))[np.searchsorted(starts, bounds)]
         return [ids[a:b].tobytes() for a, b in zip(until, until[1:])]
 
-    def encode(self, text: Column | str) -> Column:
-        """Packed token ids of each text; a null is encoded as an empty text."""
-
-        def run(column: pa.Array) -> pa.Array:
-            return pa.array([x for chunk in words.chunks(column, chunk_bytes=STRETCH) for x in self._encode_chunk(chunk)], pa.binary())
-
-        return F.arrow_udf(run, "binary")(text)
-
-    def decode(self, ids: Column | str) -> Column:
-        """Text of packed token ids, special tokens included; bytes that aren't UTF-8 become U+FFFD."""
-        tokens = self.vocabulary.tokens
-
-        def text(packed: bytes | None) -> str | None:
-            if packed is None:
-                return None
-            return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
-
-        def run(column: pa.Array) -> pa.Array:
-            return pa.array((text(x.as_py()) for x in column), pa.string())
-
-        return F.arrow_udf(run, "string")(ids)
+    def _decode_all(self, ids: list[bytes]) -> list[str]:
+        packed = np.frombuffer(b"".join(ids), "<u4").astype(np.int64)
+        size = self.token_bounds[packed + 1] - self.token_bounds[packed]
+        raw = self.token_bytes[_spread(self.token_bounds[packed], size)].tobytes()
+        texts = np.cumsum([0, *(len(x) // 4 for x in ids)])
+        bounds = np.concatenate(([0], np.cumsum(size)))[texts].tolist()
+        return [raw[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
+
+    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add ``ids`` and ``decoded``; each stretch of ``text`` leaves as soon as it is done."""
+        for batch in batches:
+            for chunk in words.chunks(batch.column("text"), chunk_bytes=STRETCH):
+                ids = self._encode_chunk(chunk)
+                part = batch.slice(chunk.first_row, chunk.n_texts)
+                added = [pa.array(ids, pa.binary()), pa.array(self._decode_all(ids), pa.string())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], names=[*part.schema.names, "ids", "decoded"])
+
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with the packed token ids of each ``text``, and ``decoded``, the text that they stand for.
+
+        A null is encoded as an empty text. Special tokens are decoded too;
+        bytes that aren't UTF-8 become U+FFFD.
+        """
+        added = StructType.fromDDL("ids binary, decoded string").fields
+        return docs.mapInArrow(self.encode_batches, StructType([*docs.schema.fields, *added]))
 
 
 def encoder_for(docs: DataFrame, tokenizer_path: str) -> Encoder:
@@ -327,9 +335,7 @@ def encoder_for(docs: DataFrame, tokenizer_path: str) -> Encoder:
 def encode_report(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, number of tokens and digests of the ids and of the text decoded from them."""
     encoder = encoder_for(docs, tokenizer_path)
-    encoded = docs.select("doc_id", encoder.encode("text").alias("ids"))
-    decoded = encoded.select("doc_id", "ids", encoder.decode("ids").alias("text"))
-    return decoded.select(
+    return encoder.encode(docs.select("doc_id", "text")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -130,6 +130,17 @@ def test_bpe_equals_the_tokenizers_library(docs, rows):
         assert found[doc_id] == (len(ids), digest, hashlib.sha256((text or "").encode()).hexdigest())
 
 
+def test_encoded_texts_leave_in_stretches(spark):
+    """A large batch never waits as a whole in the memory of one process."""
+    texts = [f"text {i} " + "über alles 漢字 " * 200 for i in range(1500)]
+    encoder = bpe.encoder_for(spark.createDataFrame([(texts[0],)], "text string"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    parts = list(encoder.encode_batches(iter([batch])))
+    assert max(part["text"].nbytes for part in parts) <= 2 * bpe.STRETCH < batch.nbytes
+    assert [text for part in parts for text in part["decoded"].to_pylist()] == texts
+    assert [text for part in parts for text in part["text"].to_pylist()] == texts
+
+
 def test_word_counts_add_up_over_all_texts(spark):
     texts = [(i, f"so rare {'y' * 3000}") for i in range(12)]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(12, "doc_id")

@@ -15,8 +15,6 @@ own. Only the per-partition counts reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,19 +84,17 @@ def global_rank(
     return _number(tagged, rank_col, start)
 
 
-def ordered_ids(
-    df: DataFrame, order: list[Column], id_col: str, start: int = 0, then: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
+def ordered_ids(df: DataFrame, order: list[Column], id_col: str, start: int = 0) -> DataFrame:
     """Add ``id_col``: each row's position in ``order``, dense from ``start``.
 
     ``order`` must be a total order. The tagged rows are written once to a
     fresh folder below the shared work folder and read back, which cuts the
     lineage; the ids are computed from that stored copy. Sorting by range reads ``df``
-twice, so costly columns belong into ``then``, which gets the sorted rows.
+    twice, so costly columns are better added to the result.
     """
     spark = df.sparkSession
     path = work_dir(spark, "staging", new_token())
-    then(_tag(df.repartitionByRange(*order).sortWithinPartitions(*order))).write.mode("errorifexists").parquet(path)
+    _tag(df.repartitionByRange(*order).sortWithinPartitions(*order)).write.mode("errorifexists").parquet(path)
     return _number(spark.read.parquet(path), id_col, start)
 
 

@@ -33,7 +33,7 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load job; returns the array table (all four tables are stored)."""
-    return corpus(spark, data_dir).array.select(
+    return corpus(spark, data_dir).created().array.select(
         "ngram_id", "ngram", "tokens", "n_tokens", "years", "frequency", "book_frequency"
     )
 

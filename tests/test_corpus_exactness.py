@@ -11,7 +11,7 @@ from seriesloom.functions.regression import fit_series
 from seriesloom.functions.text import as_integer, strip_trailing_cr
 from seriesloom.plans import compression_jobs, search_jobs
 from seriesloom.session import WORK_DIR_CONF
-from seriesloom.sources.corpus import load_corpus
+from seriesloom.sources.corpus import Corpus, load_corpus
 from seriesloom.sources.gram_lines import corpus_rows, read_text_lines
 
 
@@ -72,6 +72,16 @@ def test_ids_do_not_depend_on_partitions(spark, tmp_path):
     assert found[0] == found[1]
 
 
+def test_series_need_no_other_table(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "a\t1900,1,1\t1950,,2"), (2, "a b\t1900,3,1"), (3, "b")], "line_id bigint, line string")
+    corpus = Corpus(spark, lines.withColumn("landed_at", F.lit("2026-03-01").cast("timestamp")), str(tmp_path))
+    found = sorted(corpus.series.collect(), key=lambda r: r.ngram)
+    assert [(r.ngram, r.frequency) for r in found] == [("a", {1900: 1, 1950: None}), ("a b", {1900: 3})]
+    assert [p.name for p in tmp_path.iterdir()] == ["array"]
+    assert sorted(corpus.created().data.collect(), key=lambda r: r.ngram) == found
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["array", "contains", "data", "token"]
+
+
 def test_one_carriage_return_is_a_line_end(spark):
     texts = spark.createDataFrame([("abc\r\r",), ("5\r",), ("5\n",), ("5",)], "t string")
     assert [r[0] for r in texts.select(strip_trailing_cr(F.col("t"))).collect()] == ["abc\r", "5", "5\n", "5"]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from seriesloom.operators.portions import fit_in_portions, fit_portion, portion_dir
+from seriesloom.operators.portions import dealt_series, fit_in_portions, fit_portion, portion_dir
 from seriesloom.operators.refit import changed_ngrams, parent_index
 from seriesloom.plans import fit_jobs, update_jobs
 from seriesloom.plans.common import corpus
@@ -97,3 +97,17 @@ def test_a_stopped_fit_goes_on(spark, updated, tmp_path):
         for r in found:
             assert r.run == (1 if r.ngram in done else 2)
             assert (r.coef_l, r.coef_r, r.ic, r.rmse) == tuple(whole[r.ngram][c] for c in ("coef_l", "coef_r", "ic", "rmse"))
+
+
+def test_a_portion_reads_its_own_share(spark, tmp_path):
+    names = [*"abcdefgh", "a b", "b c", "g g", "a b c", "h gone"]
+    series = spark.createDataFrame([(n, {1900: 1}) for n in names], "ngram string, frequency map<int,bigint>")
+    own = {r.ngram: r.portion for r in series.select("ngram", F.pmod(F.xxhash64("ngram"), F.lit(4)).alias("portion")).collect()}
+    needed = {(n, own[n]) for n in names}
+    for n in names:
+        words = n.split(" ")
+        children = {" ".join(words[:-1]), " ".join(words[1:])} & set(names) if len(words) > 1 else set()
+        needed |= {(child, own[n]) for child in children}
+    dealt = dealt_series(series, str(tmp_path), portions=4)
+    assert sorted((r.ngram, r.portion) for r in dealt.collect()) == sorted(needed)
+    assert len(list(tmp_path.glob("series=4/*/portion=*"))) == len({k for _, k in needed})

@@ -73,8 +73,7 @@ def window_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_lines_window_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per n-gram: counts for each year of the window, 0 if absent."""
-    data = corpus(spark, data_dir).data
-    return data.select("ngram", dense_array("frequency", START_YEAR, END_YEAR).alias("counts"))
+    return corpus(spark, data_dir).series.select("ngram", dense_array("frequency", START_YEAR, END_YEAR).alias("counts"))
 
 
 def count_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def count_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus(spark, data_dir).data.select("ngram", map_total("frequency").alias("total"))
+    return corpus(spark, data_dir).array.where(F.size("years") > 0).select("ngram", "total")
 
 
 def ngrams_by_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,8 @@ def dense_array(map_col: str, start_year: int, end_year: int) -> F.Column:
 
 
 def _total(x: np.ndarray) -> np.ndarray:
-    """Sum over the years, in their order."""
-    return np.cumsum(x, axis=0)[-1]
+    """Sum over the years, in their order, which NumPy keeps for rows side by side but not for a single one."""
+    return x.sum(axis=0) if x.shape[1] > 1 else np.cumsum(x, axis=0)[-1]
 
 
 def _moment(x: np.ndarray, y: np.ndarray) -> np.ndarray:

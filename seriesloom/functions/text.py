@@ -15,7 +15,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 def strip_trailing_cr(line: Column) -> Column:
     """Remove one carriage return at the end of a line (Windows line ends)."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def token_field(line: Column) -> Column:

@@ -51,7 +51,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .alias("n_order"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("line"),
+        F.make_valid_utf8("value").alias("line"),
         F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
     )
 

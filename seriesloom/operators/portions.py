@@ -45,7 +45,7 @@ def fit_portion(series: DataFrame, k: int, run: int, portions: int = PORTIONS) -
     """The fits of one portion of ``series`` (dealt or not), marked with the number of the run."""
     read = (series if "portion" in series.columns else _dealt(series, portions)).where(F.col("portion") == k).drop("portion")
     mine = read.select("ngram").where(_portion(portions) == k)
-    return fit_ngrams(read, only=mine).select(*FIT, F.lit(run).alias("run"))
+    return fit_ngrams(read, only=mine, yearly=False).select(*FIT, F.lit(run).alias("run"))
 
 
 def fit_in_portions(series: DataFrame, root: str, run: int, portions: int = PORTIONS) -> DataFrame:

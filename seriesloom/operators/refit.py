@@ -50,7 +50,7 @@ def first_fit(lines: DataFrame, root: str) -> FittedCorpus:
     delivered = load_or_create(spark, f"{root}/series", lambda: delivered_series(lines))
     series = delivered.where(F.size("frequency") > 0)  # after storing: pushed into the parsing, it would repeat it
     parents = load_or_create(spark, f"{root}/parents", lambda: parent_index(series))
-    fits = load_or_create(spark, f"{root}/fits", lambda: fit_ngrams(series).select(*FIT))
+    fits = load_or_create(spark, f"{root}/fits", lambda: fit_ngrams(series, yearly=False).select(*FIT))
     return FittedCorpus(series, parents, fits)
 
 
@@ -90,7 +90,7 @@ def update_fits(corpus: FittedCorpus, late_lines: DataFrame, root: str) -> tuple
 
     def updated() -> DataFrame:
         read = affected.union(parent_index(affected).select("child")).distinct()
-        refitted = fit_ngrams(series.join(read, "ngram", "left_semi"), only=affected).select(*FIT, F.lit(True).alias("refit"))
+        refitted = fit_ngrams(series.join(read, "ngram", "left_semi"), only=affected, yearly=False).select(*FIT, F.lit(True).alias("refit"))
         kept = corpus.fits.select(*FIT).join(affected, "ngram", "left_anti").withColumn("refit", F.lit(False))
         return kept.unionByName(refitted)
 

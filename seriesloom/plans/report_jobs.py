@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import global_rank
-from .common import fit_table
+from .common import fit_scores
 
 HIST_WIDTH = 0.05
 HIST_BINS = 29
@@ -20,7 +20,7 @@ QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = fit_table(spark, data_dir)
+    fit = fit_scores(spark, data_dir)
     return fit.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("rmse").alias("n_scored"),
@@ -75,7 +75,7 @@ def exact_quartiles(scored: DataFrame, group: str, value: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the error per n-gram order, whiskers at 1.5 IQR."""
-    scored = fit_table(spark, data_dir).where(F.col("rmse").isNotNull()).select(
+    scored = fit_scores(spark, data_dir).where(F.col("rmse").isNotNull()).select(
         F.col("n_tokens").cast("int").alias("n_tokens"), "rmse"
     )
     quart = exact_quartiles(scored, "n_tokens", "rmse").withColumn(
@@ -101,7 +101,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of errors in 29 bins of width 0.05 (the last one open-ended)."""
     counts = (
-        fit_table(spark, data_dir)
+        fit_scores(spark, data_dir)
         .where(F.col("rmse").isNotNull())
         .select(F.least(F.floor(F.col("rmse") / HIST_WIDTH), F.lit(HIST_BINS - 1)).cast("int").alias("bin"))
         .groupBy("bin")
@@ -120,7 +120,7 @@ def rmse_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_rmse_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error by order of magnitude of the n-gram total."""
-    fit = fit_table(spark, data_dir).where(F.col("rmse").isNotNull() & (F.col("total") > 0))
+    fit = fit_scores(spark, data_dir).where(F.col("rmse").isNotNull() & (F.col("total") > 0))
     return fit.groupBy(F.floor(F.log10("total")).cast("int").alias("decade")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("rmse").alias("avg_rmse"),
@@ -131,7 +131,7 @@ def sum_rmse_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rmse_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error percentiles in one pass with a bounded sketch (rank error <= 0.01%)."""
-    fit = fit_table(spark, data_dir).where(F.col("rmse").isNotNull())
+    fit = fit_scores(spark, data_dir).where(F.col("rmse").isNotNull())
     values = fit.agg(F.percentile_approx("rmse", QUANTILES, 10000).alias("v"))
     return values.select(
         F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in QUANTILES]).alias("p"), F.col("v").alias("value")))

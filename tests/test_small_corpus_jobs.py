@@ -328,3 +328,22 @@ def test_a_second_load_reads_the_stored_tables(spark, small):
     first = corpus(spark, small)
     assert set(corpus(spark, small).array.inputFiles()) == set(first.array.inputFiles())
     assert len(list(Path(small).glob("work/seriesloom/derived/*/corpus/array/v=*"))) == 1
+
+
+def test_reports_on_errors_store_no_series(spark, small, tmp_path):
+    before = spark.conf.get(WORK_DIR_CONF)
+    spark.conf.set(WORK_DIR_CONF, str(tmp_path))
+    try:
+        summary = report_jobs.summary_stats(spark, small).collect()
+        scores = fit_jobs.ols_coefficients(spark, small).join(fit_jobs.rmse_explicit(spark, small), "ngram").orderBy("ngram").collect()
+        stored = {p.parent.parent.name: str(p.parent) for p in tmp_path.rglob("fit/*/*/_SUCCESS")}
+        assert list(stored) == ["scores"]
+        assert not any(kind.startswith("array") for _, kind in spark.read.parquet(stored["scores"]).dtypes)
+        # The table with all series gives the same rows, and is read once it is there.
+        fit_jobs.ngram_fit(spark, small)
+        assert report_jobs.summary_stats(spark, small).collect() == summary
+        again = fit_jobs.ols_coefficients(spark, small).join(fit_jobs.rmse_explicit(spark, small), "ngram").orderBy("ngram")
+        assert again.collect() == scores
+        assert all("/fit/level1/" in name for name in fit_jobs.rmse_explicit(spark, small).inputFiles())
+    finally:
+        spark.conf.set(WORK_DIR_CONF, before)

@@ -224,3 +224,11 @@ def test_global_rank_ignores_partitioning(spark):
     (one,) = row_at(base, [F.col("k")], 10).collect()
     assert one["k"] == sorted(r["k"] for r in expected)[10]
     assert row_at(base, [F.col("k")], 500).count() == 0
+
+
+def test_fits_without_yearly_values_are_the_same(spark):
+    series = [(1, [3, 1, 4, 1, 5], [2, 7, 1, 8, 2], [1, 6, 1, 8, 0]), (2, [5, 5, 5, 5, 5], [1, 2, 3, 4, 5], [0, 0, 0, 0, 1])]
+    df = spark.createDataFrame(series, "k int, n array<bigint>, l array<bigint>, r array<bigint>")
+    short = fit_series(df, "n", "l", "r", yearly=False)
+    assert short.columns == ["k", "coef_l", "coef_r", "ic", "full_rank", "r_squared", "rmse"]
+    assert short.orderBy("k").collect() == fit_series(df, "n", "l", "r").select(short.columns).orderBy("k").collect()

@@ -56,26 +56,38 @@ FITTED = "coef_l double, coef_r double, ic double, full_rank boolean, approx arr
 SCORES = "rmse double, zscore_n array<double>, zscore_a array<double>"
 
 
-def _dense(maps: pa.Array, start_year: int, end_year: int) -> pa.Array:
-    years = end_year - start_year + 1
-    row = np.repeat(np.arange(len(maps)), np.diff(maps.offsets.to_numpy()))
-    entries = slice(maps.offsets[0].as_py(), maps.offsets[-1].as_py())
-    year = maps.keys.to_numpy()[entries] - start_year
-    inside = (year >= 0) & (year < years)
-    counts = np.zeros((len(maps), years), np.int64)
-    counts[row[inside], year[inside]] = maps.items.fill_null(0).to_numpy()[entries][inside]
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(maps) + 1, dtype=np.int32) * years), pa.array(counts.ravel()))
+def _dense(offsets: np.ndarray, years: np.ndarray, frequency: np.ndarray, start_year: int, end_year: int) -> pa.Array:
+    """Zero-filled series of rows whose years and counts lie one after the other, between ``offsets``."""
+    rows, length = len(offsets) - 1, end_year - start_year + 1
+    row = np.repeat(np.arange(rows), np.diff(offsets))
+    year = years - start_year
+    inside = (year >= 0) & (year < length)
+    counts = np.zeros((rows, length), np.int64)
+    counts[row[inside], year[inside]] = frequency[inside]
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * length), pa.array(counts.ravel()))
 
 
 def dense_array(map_col: str, start_year: int, end_year: int) -> F.Column:
     """Zero-filled yearly array from a year -> count map column (absent or NULL is 0)."""
 
     def run(maps: pa.Array) -> pa.Array:
-        return _dense(maps, start_year, end_year)
+        offsets = maps.offsets.to_numpy()
+        entries = slice(offsets[0], offsets[-1])
+        return _dense(offsets, maps.keys.to_numpy()[entries], maps.items.fill_null(0).to_numpy()[entries], start_year, end_year)
 
     return F.arrow_udf(run, "array<bigint>")(map_col)
 
 
+def dense_counts(years_col: str, frequency_col: str, start_year: int, end_year: int) -> F.Column:
+    """As ``dense_array``, from a column of years and one of their counts (aligned arrays)."""
+
+    def run(years: pa.Array, frequency: pa.Array) -> pa.Array:
+        counts = frequency.flatten().fill_null(0).to_numpy()
+        return _dense(years.offsets.to_numpy(), years.flatten().to_numpy(), counts, start_year, end_year)
+
+    return F.arrow_udf(run, "array<bigint>")(years_col, frequency_col)
+
+
 def _total(x: np.ndarray) -> np.ndarray:
     """Sum over the years, in their order, which NumPy keeps for rows side by side but not for a single one."""
     return x.sum(axis=0) if x.shape[1] > 1 else np.cumsum(x, axis=0)[-1]

@@ -1,7 +1,7 @@
 """Model each n-gram's yearly series from the series of its two children.
 
-Input is the corpus data table (one row per n-gram, counts as a year map).
-Each map becomes a zero-filled array of the year window once, before the child
+Input is the corpus array or data table (one row per n-gram, counts as arrays or as a year map).
+Each row's counts become a zero-filled array of the year window once, before the child
 joins; after the two joins every modelled n-gram is one row holding the three
 arrays N, L and R, and the fit, the z-scores and the
 error are computed on that row (``functions.regression``). There is no
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.regression import dense_array, fit_series
+from ..functions.regression import dense_array, dense_counts, fit_series
 from .children import attach_children, parents_of
 
 START_YEAR = 1800
@@ -35,14 +35,19 @@ def model_inputs(
 
     ``data`` has ``ngram``, ``frequency`` (year -> count map) and optionally
     ``ngram_id``; ids of the n-gram and its children are carried when present.
+    Rows of the array table do as well: ``years``, ``frequency`` (aligned arrays) and ``total``.
     With ``only`` (a table of n-grams) no other n-gram gets a row.
     """
     has_id = "ngram_id" in data.columns
+    if "years" in data.columns:
+        total, series = F.col("total"), dense_counts("years", "frequency", start_year, end_year)
+    else:
+        total, series = map_total("frequency"), dense_array("frequency", start_year, end_year)
     base = data.select(
         "ngram",
         *(["ngram_id"] if has_id else []),
-        map_total("frequency").alias("total"),
-        dense_array("frequency", start_year, end_year).alias("series"),
+        total.alias("total"),
+        series.alias("series"),
     )
     carried = ["series"] + (["ngram_id"] if has_id else [])
     parents = parents_of(base)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import global_rank, row_at
-from ..functions.regression import dense_array
+from ..functions.regression import dense_counts
 from ..operators.fit import map_total
 from ..sources.store import write_and_read, write_attempt
 from .common import CSV_OPTIONS, END_YEAR, START_YEAR, corpus, input_root
@@ -73,7 +73,7 @@ def window_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_lines_window_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per n-gram: counts for each year of the window, 0 if absent."""
-    return corpus(spark, data_dir).series.select("ngram", dense_array("frequency", START_YEAR, END_YEAR).alias("counts"))
+    return corpus(spark, data_dir).counted.select("ngram", dense_counts("years", "frequency", START_YEAR, END_YEAR).alias("counts"))
 
 
 def count_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def trigram_children_by_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled series of each modelled n-gram and its children, per year."""
-    inputs = model_inputs(corpus(spark, data_dir).series, START_YEAR, END_YEAR)
+    inputs = model_inputs(corpus(spark, data_dir).counted, START_YEAR, END_YEAR)
     return inputs.select(
         "ngram", F.inline(_years_zip("frequency_n", "frequency_l", "frequency_r"))
     )
@@ -62,7 +62,7 @@ def dense_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_numpy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per n-gram least squares solved by NumPy over Arrow batches (a check of the closed form)."""
-    return ols_by_numpy(model_inputs(corpus(spark, data_dir).series, START_YEAR, END_YEAR))
+    return ols_by_numpy(model_inputs(corpus(spark, data_dir).counted, START_YEAR, END_YEAR))
 
 
 def ngram_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def approx_window(spark: SparkSession, data_dir: str) -> DataFrame:
     The intercept counts with the left child, so approx = l_multi + r_multi.
     """
     coefficients = fit_scores(spark, data_dir).select("ngram", "coef_l", "coef_r", "ic")
-    series = model_inputs(corpus(spark, data_dir).series, START_YEAR, END_YEAR)
+    series = model_inputs(corpus(spark, data_dir).counted, START_YEAR, END_YEAR)
     rows = series.join(coefficients, "ngram").select(
         "ngram", "coef_l", "coef_r", "ic", F.inline(_years_zip("frequency_n", "frequency_l", "frequency_r"))
     )
@@ -138,7 +138,7 @@ def rmse_closed_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the slopes and the explained share are computed, no z-scored series.
     """
-    return fit_ngrams(corpus(spark, data_dir).series, START_YEAR, END_YEAR, scores=False, yearly=False).select(
+    return fit_ngrams(corpus(spark, data_dir).counted, START_YEAR, END_YEAR, scores=False, yearly=False).select(
         "ngram",
         "r_squared",
         F.expr("if(r_squared is not null, sqrt(greatest(0d, 2 * (1 - sqrt(r_squared)))), null)").alias("rmse"),

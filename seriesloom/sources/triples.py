@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ LINES = 1024  # parsed at once: a line holds up to some hundred triples
 SURE_DIGITS = 18  # so many digits always fit into 64 bits
 INTEGER = re.compile(r"[+-]?[0-9]+")
 TRIPLES = "array<struct<year:int,frequency:bigint,book_frequency:bigint>>"
+SERIES = "struct<years:array<int>,frequency:array<bigint>,book_frequency:array<bigint>>"
 
 
 def _integers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +42,8 @@ def _split(texts: pa.Array, mark: str) -> tuple[pa.Array, np.ndarray]:
     return parts.flatten(), np.concatenate(([0], np.cumsum(pc.list_value_length(parts).to_numpy())))
 
 
-def _parsed(lines: pa.Array) -> pa.Array:
+def _parsed(lines: pa.Array) -> tuple[pa.Array, list[pa.Array]]:
+    """Where the triples of each line begin and end, and the years and counts of all lines."""
     fields, bounds = _split(lines, "\t")
     line = np.repeat(np.arange(len(lines)), np.diff(bounds))
     data = pc.not_equal(fields, "").to_numpy(zero_copy_only=False)
@@ -63,10 +66,27 @@ def _parsed(lines: pa.Array) -> pa.Array:
     key = key[order]
     rows = rows[order[np.append(key[1:] != key[:-1], True)[: len(key)]]]  # the last triple of a year wins
     offsets = np.searchsorted(line[rows], np.arange(len(lines) + 1)).astype(np.int32)
-    columns = [pa.array(year[rows].astype(np.int32))] + [pa.array(x[rows], mask=~known[rows]) for x, known in counts]
+    return pa.array(offsets), [pa.array(year[rows].astype(np.int32))] + [pa.array(x[rows], mask=~known[rows]) for x, known in counts]
+
+
+def _triples(lines: pa.Array) -> pa.Array:
+    offsets, columns = _parsed(lines)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, names=["year", "frequency", "book_frequency"]))
 
 
+def _series(lines: pa.Array) -> pa.Array:
+    offsets, columns = _parsed(lines)
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, c) for c in columns], names=["years", "frequency", "book_frequency"])
+
+
+def _by_lines(parse: Callable[[pa.Array], pa.Array], kind: str, body: Column) -> Column:
+    def run(lines: pa.Array) -> pa.Array:
+        lines = lines.fill_null("")
+        return pa.concat_arrays([parse(lines.slice(i, LINES)) for i in range(0, len(lines), LINES)])
+
+    return F.arrow_udf(run, kind)(body)
+
+
 def yearly_triples(body: Column) -> Column:
     """Triples of a line, one per year, in ascending year order.
 
@@ -74,9 +94,9 @@ def yearly_triples(body: Column) -> Column:
     frequency or book count is NULL. When a year repeats inside the line its
     last triple wins.
     """
+    return _by_lines(_triples, TRIPLES, body)
 
-    def run(lines: pa.Array) -> pa.Array:
-        lines = lines.fill_null("")
-        return pa.concat_arrays([_parsed(lines.slice(i, LINES)) for i in range(0, len(lines), LINES)])
 
-    return F.arrow_udf(run, TRIPLES)(body)
+def yearly_series(body: Column) -> Column:
+    """The same triples as three aligned arrays, which Spark stores without taking structs apart."""
+    return _by_lines(_series, SERIES, body)

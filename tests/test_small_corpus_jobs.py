@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from seriesloom.functions.regression import dense_array
+from seriesloom.functions.regression import dense_array, dense_counts
 from seriesloom.plans import compression_jobs, corpus_jobs, extra_jobs, fit_jobs, level_jobs, report_jobs, search_jobs, validation_jobs
 from seriesloom.plans.common import THRESHOLDS, corpus
 from seriesloom.session import WORK_DIR_CONF
@@ -56,6 +56,19 @@ def test_zero_fill(spark):
     assert found == [[0, 0, 0, 7, 0, 2], [0] * 6, [0] * 6, [1, 0, 0, 0, 0, 0]]
 
 
+def test_zero_fill_from_years_and_counts(spark):
+    rows = [([1899, 1901, 1903], [4, None, 7]), ([], []), (None, None), ([1905, 1906], [2, 9])]
+    table = spark.createDataFrame(rows, "years array<int>, frequency array<bigint>").coalesce(1)
+    found = [r[0] for r in table.select(dense_counts("years", "frequency", 1900, 1905)).collect()]
+    assert found == [[0, 0, 0, 7, 0, 0], [0] * 6, [0] * 6, [0, 0, 0, 0, 0, 2]]
+
+
+def test_series_are_filled_without_maps(spark, small):
+    for job in (corpus_jobs.parse_lines_window_wide, fit_jobs.dense_series, fit_jobs.rmse_closed_form):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert "years" in plan and "map_from_arrays" not in plan
+
+
 def test_children_by_ids_are_those_by_text(spark, small):
     by_id = fit_jobs.child_table_by_ids(spark, small).collect()
     by_text = fit_jobs.child_table(spark, small).collect()
